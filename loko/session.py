@@ -8,6 +8,7 @@ executors, so written tables survive the loss of any executor.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -58,6 +59,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir() or configured
+    if spark.sparkContext.master.startswith("local"):
+        # In local mode every executor runs in this process, so a scratch
+        # folder on this machine is shared by all of them.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="loko-"))
+        return spark.sparkContext.getCheckpointDir()
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder shared by "
         "the cluster before running jobs that write tables"
