@@ -42,7 +42,7 @@ def strip_diacritics(text: Column) -> Column:
 
 # Characters dropped from typed names besides white space: the ʻokina and
 # apostrophes (U+02BB, U+0027, U+2019, U+2018), hyphen, underscore and dot.
-NAME_PUNCTUATION = "[\\sʻ'’‘\\-_.]"
+NAME_PUNCTUATION = "(?U)[\\sʻ'’‘\\-_.]"
 
 
 def name_key(text: Column) -> Column:

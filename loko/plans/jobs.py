@@ -12,9 +12,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loko.operators import deployments as deps
+from loko.operators import maps
+from loko.operators import requests as req
 from loko.operators import series as ser
 from loko.operators import stacking as stk
 from loko.operators import stats
+from loko.plans import sql_views
 from loko.plans.sensor_data import published_store, read_stacked, rebuild_store, sensor_data, write_stacked
 from loko.schema import SENSOR_KEY
 from loko.session import fresh_folder
@@ -241,3 +245,106 @@ def stacked_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = os.path.join(fresh_folder(spark, "stacked"), "stacked")
     write_stacked(union_deployments(spark, tables_dir), path)
     return read_stacked(spark, path)
+
+
+# --- requests, maps and list checks -------------------------------------------
+
+
+def canonicalize_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return req.canonicalize_names(t.requests, t.aliases)
+
+
+def diagnose_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return req.diagnose_requests(t.requests, t.aliases, sensor_data(spark, tables_dir))
+
+
+def answer_series_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return req.answer_series_requests(t.requests, t.aliases, sensor_data(spark, tables_dir))
+
+
+def extract_requested_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return req.extract_requested_series(t.requests, t.aliases, sensor_data(spark, tables_dir))
+
+
+def sensor_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return maps.sensor_table(Tables(spark, tables_dir).sensors)
+
+
+def nearest_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return maps.nearest_sensor(t.points, t.sensors)
+
+
+def sensor_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mapped sensors of the site at its latest temperature reading time."""
+    s = sensor_data(spark, tables_dir)
+    return maps.sensor_snapshot(s, Tables(spark, tables_dir).sensors, SITE, ser.latest_time(s, SITE))
+
+
+def point_latest_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return maps.point_latest_reading(t.points, t.sensors, sensor_data(spark, tables_dir))
+
+
+def reconcile_deployments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return deps.reconcile_deployments(t.deployments, t.logger_readings, t.export_files)
+
+
+def deployment_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return deps.deployment_quality_report(t.logger_readings, t.deployments)
+
+
+def deployment_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return deps.deployment_coverage_report(t.logger_readings, t.deployments)
+
+
+def duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return deps.duplicate_key_report(t.logger_readings, t.deployments)
+
+
+def deployment_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return deps.deployment_overlaps(t.logger_readings, t.deployments)
+
+
+def late_arrivals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return deps.late_arrivals_report(t.export_files, t.deployments)
+
+
+# --- SQL ------------------------------------------------------------------------
+
+HYPOXIC_COUNT_SQL = (
+    "SELECT site, COUNT(*) AS n FROM sensor_data WHERE site_specific = 'General' "
+    "AND variable = 'oxygen' AND value < 2.0 GROUP BY site;"
+)
+SERIES_COUNT_SQL = (
+    "SELECT site, site_specific, variable, COUNT(*) AS n FROM sensor_data GROUP BY site, site_specific, variable"
+)
+
+
+def run_sql_query(spark: SparkSession, tables_dir: str, sql: str = HYPOXIC_COUNT_SQL) -> DataFrame:
+    """A user's SQL over ``sensor_data`` (the published table)."""
+    sensor_data(spark, tables_dir).createOrReplaceTempView("sensor_data")
+    return sql_views.run_query(spark, sql)
+
+
+def define_titled_view(
+    spark: SparkSession, tables_dir: str, sql: str = SERIES_COUNT_SQL, title: str = "Readings per series"
+) -> DataFrame:
+    """Make ``sql`` the titled current view; a later bad query leaves it in place."""
+    sensor_data(spark, tables_dir).createOrReplaceTempView("sensor_data")
+    view = sql_views.define_titled_view(spark, sql, title)
+    try:
+        sql_views.define_titled_view(spark, "DROP TABLE sensor_data", "Broken")
+    except sql_views.QueryRejected:
+        pass
+    return view.select("title", "site", "site_specific", "variable", "n")

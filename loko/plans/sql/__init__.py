@@ -1,9 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what each job returns.
 
 Each ``<name>.sql`` file beside this module is a plain SELECT over the
-project tables. Files may use the derived tables ``sensor_data``,
-``union_deployments`` and ``union_variables`` by name; ``reference_sql``
-prepends their definitions. Tests run these in DuckDB and compare with the
+project tables. Files may use the derived tables listed in ``DERIVED`` by
+name; ``reference_sql`` prepends their definitions. Tests run these in DuckDB and compare with the
 Spark jobs.
 """
 
@@ -13,7 +12,14 @@ import re
 from importlib import resources
 
 # Derived tables in dependency order: a later one may use an earlier one.
-DERIVED = ["union_deployments", "union_variables", "sensor_data"]
+DERIVED = [
+    "union_deployments",
+    "union_variables",
+    "sensor_data",
+    "name_candidates",
+    "canonicalize_names",
+    "resolved_requests",
+]
 
 
 def _read(name: str) -> str:
