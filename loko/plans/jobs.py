@@ -19,8 +19,18 @@ from loko.operators import series as ser
 from loko.operators import stacking as stk
 from loko.operators import stats
 from loko.plans import sql_views
-from loko.plans.sensor_data import published_store, read_stacked, rebuild_store, sensor_data, write_stacked
-from loko.schema import SENSOR_KEY
+from loko.streaming import exports as xs
+from loko.streaming import merge
+from loko.streaming import readings as rs
+from loko.plans.sensor_data import (
+    publish_sensor_data,
+    published_store,
+    read_stacked,
+    rebuild_store,
+    sensor_data,
+    write_stacked,
+)
+from loko.schema import SENSOR_KEY, TABLES
 from loko.session import fresh_folder
 from loko.sources import store
 from loko.sources.tables import Tables
@@ -348,3 +358,64 @@ def define_titled_view(
     except sql_views.QueryRejected:
         pass
     return view.select("title", "site", "site_specific", "variable", "n")
+
+
+# --- incremental upkeep -----------------------------------------------------------
+
+
+def _table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table of ``tables_dir`` read as a stream of its files."""
+    return (
+        spark.readStream.schema(TABLES[name])
+        .option("pathGlobFilter", f"{name}.parquet")
+        .option("maxFilesPerTrigger", 1)
+        .parquet(tables_dir)
+    )
+
+
+def _readings_stream_state(spark: SparkSession, tables_dir: str) -> rs.StreamPaths:
+    paths = rs.StreamPaths(fresh_folder(spark, "readings-stream"))
+    source = _table_stream(spark, tables_dir, "logger_readings")
+    rs.run_readings_stream(spark, source, Tables(spark, tables_dir).deployments, paths)
+    return paths
+
+
+def stream_readings_into_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store kept by streaming the parsed readings in."""
+    return rs.stored_table(spark, _readings_stream_state(spark, tables_dir))
+
+
+def stream_hypoxia_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open hypoxia alerts after streaming the parsed readings in."""
+    return rs.open_alerts(spark, _readings_stream_state(spark, tables_dir).alerts)
+
+
+def stream_hourly_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly means kept while streaming the parsed readings in."""
+    return rs.hourly_means(spark, _readings_stream_state(spark, tables_dir).hourly)
+
+
+def ingest_new_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish from the parsed readings, then stream the arrived export files into the store."""
+    t = Tables(spark, tables_dir)
+    root = fresh_folder(spark, "export-stream")
+    store_path = os.path.join(root, "sensor_data")
+    publish_sensor_data(spark, t.logger_readings, t.deployments, os.path.join(root, "base"))
+    base = store.read_ranked_store(spark, os.path.join(root, "base", "sensor_data"))
+    store.publish_sensor_table(base, store_path)
+    source = _table_stream(spark, tables_dir, "export_files")
+    xs.run_export_stream(spark, source, t.export_lines, t.deployments, t.name_tags, root)
+    return store.read_sensor_store(spark, store_path)
+
+
+def upsert_sensor_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish from one part of the deployment list, then merge in the other part."""
+    t = Tables(spark, tables_dir)
+    later = F.col("deployment_id").rlike("[02468]$")
+    first_part = t.deployments.where(~later)
+    second_part = t.deployments.where(later)
+    folder = fresh_folder(spark, "upsert")
+    path = publish_sensor_data(spark, t.logger_readings, first_part, folder)
+    candidates = merge.ranked_candidates(stk.union_deployments(t.logger_readings, second_part))
+    merge.merge_into_store(spark, path, candidates)
+    return store.read_sensor_store(spark, path)
