@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loko.functions.timestamps import parse_with_formats as formats_struct
+from loko.functions.timestamps import FORMATS, first_format, format_times
 from loko.operators.stacking import ranked_sensor_rows, union_deployments
 from loko.plans import ingest
 from loko.plans.sensor_data import read_stacked, write_stacked
@@ -99,7 +99,7 @@ def combine_date_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def detect_clock(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.detect_clock(_parsed(spark, tables_dir), _resolved_files(spark, tables_dir))
+    return ingest.detect_clock(_measure_lines(spark, tables_dir), _resolved_files(spark, tables_dir))
 
 
 def parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,8 +112,9 @@ def clock_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_with_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _measure_lines(spark, tables_dir)
-    parsed = rows.select("file_id", "line_no", formats_struct(F.col("date_text")).alias("_p"))
-    return parsed.select("file_id", "line_no", "_p.format_no", "_p.date_time_hst")
+    times = rows.select("file_id", "line_no", *[t.alias(f"_f{i}") for i, t in enumerate(format_times(F.col("date_text")))])
+    no, when = first_format([F.col(f"_f{i}") for i in range(len(FORMATS))])
+    return times.select("file_id", "line_no", no.alias("format_no"), when.alias("date_time_hst"))
 
 
 def unparsed_time_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -197,16 +197,12 @@ _STYLES = {"24": False, "12": True}
 
 def _with_candidates(rows: DataFrame) -> DataFrame:
     """Add the six candidate times (three orders, two clock styles) of each line."""
-    parts = ts.date_time_parts(F.col("date_text"))
-    fields = ["g1", "g2", "g3", "hh", "mi", "ss", "ampm"]
-    flat = rows.select(*[F.col(c) for c in rows.columns], parts.alias("_parts")).select(
-        *[F.col(c) for c in rows.columns], *[F.col(f"_parts.{f}").alias(f"_p_{f}") for f in fields]
-    )
-    flat_parts = F.struct(*[F.col(f"_p_{f}").alias(f) for f in fields])
+    flat = rows.withColumn("_fields", ts.date_time_fields(F.col("date_text")))
+    parts = ts.date_time_parts(F.col("_fields"))
     cols = [F.col(c) for c in rows.columns]
     for style, twelve in _STYLES.items():
         for order in ts.ORDERS:
-            cols.append(ts.candidate(flat_parts, order, twelve).alias(f"_t_{order}_{style}"))
+            cols.append(ts.candidate(parts, order, twelve).alias(f"_t_{order}_{style}"))
     return flat.select(*cols)
 
 
@@ -285,9 +281,10 @@ def clock_fallback(parsed: DataFrame, resolved_files: DataFrame) -> DataFrame:
     )
 
 
-def detect_clock(parsed: DataFrame, resolved_files: DataFrame) -> DataFrame:
-    """Per resolved measure file: whether any data line carries AM or PM."""
-    per_file = parsed.groupBy("file_id").agg(F.max("twelve_hour").alias("_twelve"))
+def detect_clock(lines: DataFrame, resolved_files: DataFrame) -> DataFrame:
+    """Per resolved measure file: whether any data line's date text carries AM or PM
+    as a word. ``lines`` are measure lines with their ``date_text``."""
+    per_file = lines.groupBy("file_id").agg(F.bool_or(F.col("date_text").rlike(ts.AM_PM_WORD)).alias("_twelve"))
     out = resolved_files.select("file_id").join(per_file, "file_id", "left")
     return out.select("file_id", F.coalesce(F.col("_twelve"), F.lit(False)).alias("twelve_hour"))
 

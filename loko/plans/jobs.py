@@ -214,11 +214,10 @@ def hypoxic_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_sensor_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the sensor table twice into one fresh folder and read it back once."""
+    """Publish the sensor table into a fresh folder and read it back."""
     rows = sensor_data(spark, tables_dir)
     path = os.path.join(fresh_folder(spark, "publish"), "sensor_data")
     store.publish_sensor_table(rows, path)
-    store.publish_sensor_table(rows, path)
     return store.read_sensor_store(spark, path)
 
 
@@ -234,7 +233,6 @@ def _csv_export(spark: SparkSession, tables_dir: str) -> str:
     path = os.path.join(fresh_folder(spark, "csv-export"), "sensor_data_csv")
     rows = sensor_data(spark, tables_dir)
     store.write_clean_csv(rows, path)
-    store.write_clean_csv(rows, path)
     return path
 
 
@@ -373,8 +371,27 @@ def _table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     )
 
 
+_STREAMS: dict[tuple[str, str, str], str] = {}
+
+
+def _state_root(spark: SparkSession, tables_dir: str, kind: str) -> tuple[str, bool]:
+    """The state folder of one kind of stream over ``tables_dir`` in this application.
+
+    A stream keeps its folder (outputs and checkpoint) between calls, so a
+    later call resumes from its checkpoint and takes only new input.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), kind)
+    root = _STREAMS.get(key)
+    if root is None:
+        root = fresh_folder(spark, kind)
+        _STREAMS[key] = root
+        return root, True
+    return root, False
+
+
 def _readings_stream_state(spark: SparkSession, tables_dir: str) -> rs.StreamPaths:
-    paths = rs.StreamPaths(fresh_folder(spark, "readings-stream"))
+    root, _ = _state_root(spark, tables_dir, "readings-stream")
+    paths = rs.StreamPaths(root)
     source = _table_stream(spark, tables_dir, "logger_readings")
     rs.run_readings_stream(spark, source, Tables(spark, tables_dir).deployments, paths)
     return paths
@@ -396,16 +413,15 @@ def stream_hourly_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_new_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish from the parsed readings, then stream the arrived export files into the store."""
+    """Publish from the parsed readings (first call), then stream newly arrived
+    export files into the store."""
     t = Tables(spark, tables_dir)
-    root = fresh_folder(spark, "export-stream")
-    store_path = os.path.join(root, "sensor_data")
-    publish_sensor_data(spark, t.logger_readings, t.deployments, os.path.join(root, "base"))
-    base = store.read_ranked_store(spark, os.path.join(root, "base", "sensor_data"))
-    store.publish_sensor_table(base, store_path)
+    root, first = _state_root(spark, tables_dir, "export-stream")
+    if first:
+        publish_sensor_data(spark, t.logger_readings, t.deployments, root)
     source = _table_stream(spark, tables_dir, "export_files")
     xs.run_export_stream(spark, source, t.export_lines, t.deployments, t.name_tags, root)
-    return store.read_sensor_store(spark, store_path)
+    return store.read_sensor_store(spark, os.path.join(root, "sensor_data"))
 
 
 def upsert_sensor_store(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,6 +19,14 @@ DERIVED = [
     "name_candidates",
     "canonicalize_names",
     "resolved_requests",
+    "export_facts",
+    "export_cells",
+    "export_data_lines",
+    "header_cells",
+    "resolved_columns",
+    "measure_lines",
+    "parsed_lines",
+    "export_readings",
 ]
 
 
