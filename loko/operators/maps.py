@@ -23,7 +23,7 @@ def _sensor_arrays(sensors: DataFrame) -> DataFrame:
     per_site = sensors.groupBy(F.col("site").alias("_s_site")).agg(
         F.collect_list(F.struct("site_specific", "x", "y", "radius")).alias("_sensors")
     )
-    return small_side(per_site, persist=True)
+    return small_side(per_site, rows_at_most=sensors.count())
 
 
 def _nearest(x: Column, y: Column) -> Column:

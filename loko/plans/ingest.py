@@ -197,13 +197,14 @@ _STYLES = {"24": False, "12": True}
 
 def _with_candidates(rows: DataFrame) -> DataFrame:
     """Add the six candidate times (three orders, two clock styles) of each line."""
-    flat = rows.withColumn("_fields", ts.date_time_fields(F.col("date_text")))
-    parts = ts.date_time_parts(F.col("_fields"))
+    numbered = rows.withColumn("_fields", ts.date_time_fields(F.col("date_text"))).select(
+        *[F.col(c) for c in rows.columns], *ts.date_time_numbers(F.col("_fields"))
+    )
     cols = [F.col(c) for c in rows.columns]
     for style, twelve in _STYLES.items():
         for order in ts.ORDERS:
-            cols.append(ts.candidate(parts, order, twelve).alias(f"_t_{order}_{style}"))
-    return flat.select(*cols)
+            cols.append(ts.candidate(order, twelve).alias(f"_t_{order}_{style}"))
+    return numbered.select(*cols)
 
 
 def _none_fit(style: str) -> Column:
@@ -235,7 +236,7 @@ def parsed_lines(files: DataFrame, lines: DataFrame, name_tags: DataFrame) -> Da
     ``fallback``) and whether the line needed the other clock style.
     """
     cands = _with_candidates(measure_lines(files, lines, name_tags))
-    votes = small_side(clock_votes(cands), persist=True)
+    votes = small_side(clock_votes(cands), rows_at_most=files.count())
     rows = cands.join(votes, "file_id")
     own_12 = F.col("twelve_hour")
     own = F.when(own_12, _chosen("12")).otherwise(_chosen("24"))

@@ -100,10 +100,14 @@ def header_facts(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def data_lines(files: DataFrame, lines: DataFrame, facts: DataFrame | None = None) -> DataFrame:
-    """Every line after a supported file's header, with the file's facts and its cells."""
+    """Every line after a supported file's header, with the file's facts and its cells.
+
+    The per-file table has at most one row per file, so its size is bounded
+    by counting the file table, not by computing it.
+    """
     if facts is None:
         facts = header_facts(files, lines)
-    per_file = small_side(facts.where(F.col("kind").isNotNull()), persist=True)
+    per_file = small_side(facts.where(F.col("kind").isNotNull()), rows_at_most=files.count())
     joined = lines.join(per_file, "file_id").where(F.col("line_no") > F.col("header_line_no"))
     text = clean_line(F.col("line"))
     return joined.withColumn("cells", split_cells(F.col("kind"), text))
