@@ -432,6 +432,6 @@ def upsert_sensor_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     second_part = t.deployments.where(later)
     folder = fresh_folder(spark, "upsert")
     path = publish_sensor_data(spark, t.logger_readings, first_part, folder)
-    candidates = merge.ranked_candidates(stk.union_deployments(t.logger_readings, second_part))
+    candidates = merge.ranked_candidates(stk.union_deployments(t.logger_readings, second_part)).checkpoint()
     merge.merge_into_store(spark, path, candidates)
     return store.read_sensor_store(spark, path)
