@@ -296,3 +296,21 @@ def _episodes_from_openings(rows: DataFrame, key: list[str]) -> DataFrame:
     return labelled.groupBy(*key, "start").agg(
         F.max("date_time_hst").alias("end"), _count().alias("n_readings"), F.min("value").alias("min_value")
     )
+
+
+def exceedance_days(df: DataFrame, limits: DataFrame) -> DataFrame:
+    """Per limits row and month with readings: days with readings, days with at
+    least one reading outside [lo, hi], and readings outside."""
+    lim = small_side(limits.dropDuplicates(["site", "variable"]))
+    rows = df.join(lim, ["site", "variable"], "inner").select(
+        "site", "variable", day_of(F.col("date_time_hst")).alias("_day"),
+        ((F.col("value") < F.col("lo")) | (F.col("value") > F.col("hi"))).alias("_out"),
+    )
+    per_day = rows.groupBy("site", "variable", "_day").agg(
+        F.count_if("_out").alias("_n_out")
+    )
+    return per_day.groupBy("site", "variable", F.trunc("_day", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.count_if(F.col("_n_out") > 0).alias("days_outside"),
+        F.sum("_n_out").cast("long").alias("n_outside"),
+    )

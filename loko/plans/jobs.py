@@ -435,3 +435,9 @@ def upsert_sensor_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     candidates = merge.ranked_candidates(stk.union_deployments(t.logger_readings, second_part)).checkpoint()
     merge.merge_into_store(spark, path, candidates)
     return store.read_sensor_store(spark, path)
+
+
+def exceedance_days_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site, variable and month: days with readings and days with any reading
+    outside the plausible limits."""
+    return stats.exceedance_days(sensor_data(spark, tables_dir), Tables(spark, tables_dir).limits)
