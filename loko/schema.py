@@ -26,6 +26,9 @@ RANKED_SENSOR_DATA = T.StructType(
     ]
 )
 
+# As stored: the ranked rows plus the month folder they live in ('yyyy-MM').
+STORED_SENSOR_DATA = T.StructType(RANKED_SENSOR_DATA.fields + [T.StructField("month", T.StringType())])
+
 LOGGER_READINGS = T.StructType(
     [
         T.StructField("deployment_id", T.StringType()),

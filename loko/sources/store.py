@@ -1,21 +1,27 @@
 """The published sensor store and its exports.
 
 The store is a Parquet table partitioned by ``variable`` and ``site`` so that
-filters on either skip whole folders. Rows keep their rank (``priority``,
-``line_no``) so later merges can tell which row of a key wins. Inside each
-partition rows are sorted by time, which lets Parquet row-group statistics
-skip data for time filters too.
+filters on either skip whole folders, with a ``month`` level below them so
+that late data rewrites only the months it falls in. Rows keep their rank
+(``priority``, ``line_no``) so later merges can tell which row of a key
+wins. Inside each folder rows are sorted by time, which lets Parquet
+row-group statistics skip data for time filters too.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loko.functions.timefmt import from_utc_text, ntz_text, to_utc_text
-from loko.schema import RANKED_SENSOR_DATA, SENSOR_DATA, SENSOR_KEY
+from loko.schema import RANKED_SENSOR_DATA, SENSOR_DATA, SENSOR_KEY, STORED_SENSOR_DATA
 
-PARTITION_COLUMNS = ["variable", "site"]
+PARTITION_COLUMNS = ["variable", "site", "month"]
+
+
+def store_month(ts: Column) -> Column:
+    """The month folder of a reading time: ``yyyy-MM``."""
+    return F.when(ts.isNotNull(), F.format_string("%04d-%02d", F.year(ts), F.month(ts)))
 
 
 def _clustered(df: DataFrame) -> DataFrame:
@@ -23,7 +29,7 @@ def _clustered(df: DataFrame) -> DataFrame:
     # partition folders and a time-ordered run of rows, so a hot site is split
     # across tasks by time instead of landing in one, and few files are made.
     return df.repartitionByRange("variable", "site", "date_time_hst").sortWithinPartitions(
-        "variable", "site", "date_time_hst"
+        "variable", "site", "month", "date_time_hst"
     )
 
 
@@ -31,6 +37,7 @@ def _ranked(df: DataFrame) -> DataFrame:
     cols = [F.col(c) for c in SENSOR_KEY] + [F.col("value")]
     for name in ("priority", "line_no"):
         cols.append(F.col(name) if name in df.columns else F.lit(None).cast("int").alias(name))
+    cols.append(store_month(F.col("date_time_hst")).alias("month"))
     return df.select(*cols)
 
 
@@ -46,7 +53,7 @@ def publish_sensor_table(df: DataFrame, path: str) -> None:
 
 
 def replace_partitions(df: DataFrame, path: str) -> None:
-    """Rewrite only the (variable, site) folders that ``df`` has rows for."""
+    """Rewrite only the (variable, site, month) folders that ``df`` has rows for."""
     (
         _clustered(_ranked(df))
         .write.mode("overwrite")
@@ -56,9 +63,14 @@ def replace_partitions(df: DataFrame, path: str) -> None:
     )
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """Stored rows with their rank and month folder columns."""
+    return spark.read.schema(STORED_SENSOR_DATA).parquet(path)
+
+
 def read_ranked_store(spark: SparkSession, path: str) -> DataFrame:
     """Stored rows with their rank columns."""
-    return spark.read.schema(RANKED_SENSOR_DATA).parquet(path)
+    return read_stored(spark, path).select(*[f.name for f in RANKED_SENSOR_DATA.fields])
 
 
 def read_sensor_store(spark: SparkSession, path: str) -> DataFrame:
