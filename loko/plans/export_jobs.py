@@ -11,7 +11,7 @@ from loko.functions.timestamps import FORMATS, first_format, format_times
 from loko.operators.stacking import ranked_sensor_rows, union_deployments
 from loko.plans import ingest
 from loko.plans.sensor_data import read_stacked, write_stacked
-from loko.session import fresh_folder
+from loko.session import fresh_folder, remember_written, replace_mode
 from loko.sources import exports, store
 from loko.sources.tables import Tables
 
@@ -121,7 +121,8 @@ def unparsed_time_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines whose time did not parse, written to a side table and read back."""
     rows = _parsed(spark, tables_dir).where(F.col("date_time_hst").isNull())
     path = os.path.join(fresh_folder(spark, "quarantine"), "unparsed_times")
-    rows.select("file_id", "line_no", "date_text").write.mode("overwrite").parquet(path)
+    rows.select("file_id", "line_no", "date_text").write.mode(replace_mode(path)).parquet(path)
+    remember_written(path)
     return spark.read.parquet(path)
 
 
@@ -141,7 +142,9 @@ def logger_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _write_report(df: DataFrame, folder: str, name: str) -> None:
-    df.write.mode("overwrite").parquet(os.path.join(folder, name))
+    path = os.path.join(folder, name)
+    df.write.mode(replace_mode(path)).parquet(path)
+    remember_written(path)
 
 
 def ingest_variable_exports(spark: SparkSession, tables_dir: str, folder: str = FOLDER) -> DataFrame:

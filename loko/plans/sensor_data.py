@@ -16,14 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loko.operators.stacking import ranked_sensor_rows, union_deployments
 from loko.schema import STACKED
-from loko.session import fresh_folder
+from loko.session import fresh_folder, remember_written, replace_mode
 from loko.sources.store import publish_sensor_table, read_sensor_store
 from loko.sources.tables import Tables
 
 
 def write_stacked(stacked: DataFrame, path: str) -> None:
-    """Write stacked rows as one table per variable, replacing ``path``."""
-    stacked.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("variable").parquet(path)
+    """Write stacked rows as one table per variable, replacing an earlier
+    version this process wrote at ``path``."""
+    stacked.write.mode(replace_mode(path)).option("partitionOverwriteMode", "static").partitionBy("variable").parquet(path)
+    remember_written(path)
 
 
 def read_stacked(spark: SparkSession, path: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loko.functions.timefmt import from_utc_text, ntz_text, to_utc_text
+from loko.session import remember_written, replace_mode
 from loko.schema import RANKED_SENSOR_DATA, SENSOR_DATA, SENSOR_KEY, STORED_SENSOR_DATA
 
 PARTITION_COLUMNS = ["variable", "site", "month"]
@@ -42,18 +43,25 @@ def _ranked(df: DataFrame) -> DataFrame:
 
 
 def publish_sensor_table(df: DataFrame, path: str) -> None:
-    """Write the sensor table to ``path``, replacing what was there."""
+    """Write the sensor table to ``path``, replacing an earlier version this
+    process published there (any other existing folder is left alone and the
+    write fails)."""
     (
         _clustered(_ranked(df))
-        .write.mode("overwrite")
+        .write.mode(replace_mode(path))
         .option("partitionOverwriteMode", "static")
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(path)
     )
+    remember_written(path)
 
 
 def replace_partitions(df: DataFrame, path: str) -> None:
-    """Rewrite only the (variable, site, month) folders that ``df`` has rows for."""
+    """Rewrite only the (variable, site, month) folders that ``df`` has rows for.
+
+    Used by merges, whose rows for a folder include every row it held before
+    that is still current, so nothing is lost by the rewrite.
+    """
     (
         _clustered(_ranked(df))
         .write.mode("overwrite")
@@ -111,13 +119,14 @@ def write_clean_csv(df: DataFrame, path: str) -> None:
         F.col("value").cast("string").alias("value"),
     )
     (
-        out.write.mode("overwrite")
+        out.write.mode(replace_mode(path))
         .option("header", True)
         .option("nullValue", "NA")
         .option("emptyValue", "")
         .option("quoteAll", False)
         .csv(path)
     )
+    remember_written(path)
 
 
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
