@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loko.functions.timestamps import FORMATS, first_format, format_times
+from loko.functions.timestamps import FORMATS, first_format, with_format_times
 from loko.operators.stacking import ranked_sensor_rows, union_deployments
 from loko.plans import ingest
 from loko.plans.sensor_data import read_stacked, write_stacked
@@ -111,9 +111,9 @@ def clock_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_with_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = _measure_lines(spark, tables_dir)
-    times = rows.select("file_id", "line_no", *[t.alias(f"_f{i}") for i, t in enumerate(format_times(F.col("date_text")))])
-    no, when = first_format([F.col(f"_f{i}") for i in range(len(FORMATS))])
+    rows = _measure_lines(spark, tables_dir).select("file_id", "line_no", "date_text")
+    times = with_format_times(rows, "date_text")
+    no, when = first_format([F.col(f"_f{i}") for i in range(1, len(FORMATS) + 1)])
     return times.select("file_id", "line_no", no.alias("format_no"), when.alias("date_time_hst"))
 
 

@@ -21,6 +21,7 @@ from loko.operators.sizing import small_side
 from loko.operators.stacking import union_deployments
 from loko.sources.exports import (
     MEASURE_FOLDERS,
+    cell_at,
     data_lines,
     header_facts,
     require_supported,
@@ -165,13 +166,13 @@ def measure_file_table(files: DataFrame, lines: DataFrame, name_tags: DataFrame)
 
 def _cell(pos: Column) -> Column:
     """The cell at a 1-based position; null when the line is shorter."""
-    return F.get(F.col("cells"), pos - 1)
+    return cell_at(F.col("kind"), F.col("raw_cells"), pos)
 
 
 def measure_lines(files: DataFrame, lines: DataFrame, name_tags: DataFrame) -> DataFrame:
     """Data lines of resolved measure files with their date text and measure value."""
     table = measure_file_table(files, lines, name_tags).where(F.col("error").isNull())
-    rows = data_lines(files, lines, table)
+    rows = data_lines(files, lines, table, unquoted=False)
     date_text = F.concat(
         F.coalesce(_cell(F.col("date_pos")), F.lit("")),
         F.when(F.col("time_pos").isNotNull(), F.concat(F.lit(" "), F.coalesce(_cell(F.col("time_pos")), F.lit("")))).otherwise(
@@ -235,7 +236,10 @@ def parsed_lines(files: DataFrame, lines: DataFrame, name_tags: DataFrame) -> Da
     Also carries the file's vote (``twelve_hour``, ``n_lines``, ``n_failed``,
     ``fallback``) and whether the line needed the other clock style.
     """
-    cands = _with_candidates(measure_lines(files, lines, name_tags))
+    # The candidates feed both the per-file vote and the lines themselves. One
+    # exchange (hashed on the line, so no file is gathered in one task) lets
+    # both read the parsed lines instead of parsing every line twice.
+    cands = _with_candidates(measure_lines(files, lines, name_tags)).repartition("file_id", "line_no")
     votes = small_side(clock_votes(cands), rows_at_most=files.count())
     rows = cands.join(votes, "file_id")
     own_12 = F.col("twelve_hour")

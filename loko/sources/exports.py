@@ -40,16 +40,21 @@ def clean_line(line: Column) -> Column:
     return F.when(no_bom.endswith("\r"), no_bom.substr(F.lit(1), F.length(no_bom) - 1)).otherwise(no_bom)
 
 
-def _unquote(cell: Column) -> Column:
+def unquote(cell: Column) -> Column:
+    """A CSV cell without its enclosing quotes, ``""`` read as ``"``."""
     quoted = cell.startswith('"') & cell.endswith('"') & (F.length(cell) >= 2)
     inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
     return F.when(quoted, inner).otherwise(cell)
 
 
+def csv_raw_cells(line: Column) -> Column:
+    """Split on commas outside double quotes, cells still quoted."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_CELL), 1)
+
+
 def csv_cells(line: Column) -> Column:
     """Split on commas outside double quotes; enclosing quotes removed, ``""`` -> ``"``."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_CELL), 1)
-    return F.transform(raw, _unquote)
+    return F.transform(csv_raw_cells(line), unquote)
 
 
 def tsv_cells(line: Column) -> Column:
@@ -61,6 +66,21 @@ def split_cells(kind: Column, line: Column) -> Column:
     return F.when(kind == F.lit("csv"), csv_cells(line)).when(kind == F.lit("txt"), tsv_cells(line))
 
 
+def split_raw_cells(kind: Column, line: Column) -> Column:
+    """Cells of a line, csv cells still quoted (see ``cell_at``)."""
+    return F.when(kind == F.lit("csv"), csv_raw_cells(line)).when(kind == F.lit("txt"), tsv_cells(line))
+
+
+def cell_at(kind: Column, raw_cells: Column, pos: Column) -> Column:
+    """The cell at a 1-based position of ``split_raw_cells`` output, unquoted; null past the end.
+
+    Taking single cells this way keeps the per-line work free of lambda
+    functions, so it stays inside whole-stage code generation.
+    """
+    cell = F.get(raw_cells, pos - 1)
+    return F.when(kind == F.lit("csv"), unquote(cell)).otherwise(cell)
+
+
 def file_facts(files: DataFrame) -> DataFrame:
     """Per file: folder, name, extension, kind (csv, txt or null) and deployment id."""
     ext = extension(F.col("file_name"))
@@ -99,9 +119,11 @@ def header_facts(files: DataFrame, lines: DataFrame) -> DataFrame:
     return facts.withColumn("header", split_cells(F.col("kind"), header_text))
 
 
-def data_lines(files: DataFrame, lines: DataFrame, facts: DataFrame | None = None) -> DataFrame:
+def data_lines(files: DataFrame, lines: DataFrame, facts: DataFrame | None = None, unquoted: bool = True) -> DataFrame:
     """Every line after a supported file's header, with the file's facts and its cells.
 
+    With ``unquoted`` the line gets ``cells``; otherwise ``raw_cells`` (csv
+    cells still quoted), for callers that take single cells with ``cell_at``.
     The per-file table has at most one row per file, so its size is bounded
     by counting the file table, not by computing it.
     """
@@ -110,7 +132,9 @@ def data_lines(files: DataFrame, lines: DataFrame, facts: DataFrame | None = Non
     per_file = small_side(facts.where(F.col("kind").isNotNull()), rows_at_most=files.count())
     joined = lines.join(per_file, "file_id").where(F.col("line_no") > F.col("header_line_no"))
     text = clean_line(F.col("line"))
-    return joined.withColumn("cells", split_cells(F.col("kind"), text))
+    if unquoted:
+        return joined.withColumn("cells", split_cells(F.col("kind"), text))
+    return joined.withColumn("raw_cells", split_raw_cells(F.col("kind"), text))
 
 
 def read_logger_files(files: DataFrame, lines: DataFrame, kind: str | None = None) -> DataFrame:
