@@ -248,13 +248,6 @@ def to_json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.to_json_records(sensor_data(spark, tables_dir))
 
 
-def stacked_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stacked rows written as per-variable tables, read back."""
-    path = os.path.join(fresh_folder(spark, "stacked"), "stacked")
-    write_stacked(union_deployments(spark, tables_dir), path)
-    return read_stacked(spark, path)
-
-
 # --- requests, maps and list checks -------------------------------------------
 
 

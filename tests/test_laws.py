@@ -161,3 +161,53 @@ def test_quoted_csv_cells_split_back(spark, cells):
     line = ",".join('"' + c.replace('"', '""') + '"' for c in cells)
     got = spark.createDataFrame([(line,)], "line string").select(exports.csv_cells(F.col("line"))).collect()[0][0]
     assert got == cells
+
+
+def test_merging_a_batch_twice_changes_nothing(spark, sf001, table, tmp_path):
+    from loko.plans.sensor_data import publish_sensor_data
+    from loko.streaming import merge
+
+    readings = spark.read.parquet(os.path.join(sf001, "logger_readings.parquet"))
+    deps = spark.read.parquet(os.path.join(sf001, "deployments.parquet"))
+    later = F.col("deployment_id").rlike("[02468]$")
+    path = publish_sensor_data(spark, readings, deps.where(~later), str(tmp_path / "store"))
+    before = {tuple(r[:4]): r["value"] for r in store.read_sensor_store(spark, path).collect()}
+    batch = merge.ranked_candidates(stacking.union_deployments(readings, deps.where(later))).checkpoint()
+    batch_keys = {tuple(r[:4]) for r in batch.select(*KEY).collect()}
+    merge.merge_into_store(spark, path, batch)
+    once = spark_rows(store.read_sensor_store(spark, path), [*KEY, "value"])
+    merge.merge_into_store(spark, path, batch)
+    twice = spark_rows(store.read_sensor_store(spark, path), [*KEY, "value"])
+    assert diff_bags(once, twice) == []
+    assert diff_bags(once, spark_rows(table, [*KEY, "value"])) == []
+    after = {tuple(r[:4]): r[4] for r in once}
+    assert all(after[k] == v for k, v in before.items() if k not in batch_keys)
+
+
+def test_export_stream_resumes_and_equals_a_rebuild(spark, sf001, tmp_path):
+    from loko.plans.sensor_data import publish_sensor_data
+    from loko.schema import EXPORT_FILES
+    from loko.streaming import exports as xs
+
+    t = {n: spark.read.parquet(os.path.join(sf001, f"{n}.parquet")) for n in
+         ["export_files", "export_lines", "logger_readings", "deployments", "name_tags"]}
+    incoming = str(tmp_path / "arrivals")
+    files = t["export_files"].withColumn("_half", (F.col("received_at") > F.lit("2023-06-01").cast("timestamp")).cast("int"))
+    files.where("_half = 0").drop("_half").write.parquet(os.path.join(incoming, "first"))
+    root = str(tmp_path / "state")
+    publish_sensor_data(spark, t["logger_readings"], t["deployments"], root)
+
+    def run():
+        source = spark.readStream.schema(EXPORT_FILES).option("recursiveFileLookup", "true").option(
+            "maxFilesPerTrigger", 1
+        ).parquet(incoming)
+        xs.run_export_stream(spark, source, t["export_lines"], t["deployments"], t["name_tags"], root)
+
+    run()
+    # Later arrivals land after a stop; the restarted stream takes only them.
+    files.where("_half = 1").drop("_half").write.parquet(os.path.join(incoming, "second"))
+    run()
+    run()
+    got = store.read_sensor_store(spark, os.path.join(root, "sensor_data"))
+    expected = export_jobs.rebuild_sensor_store(spark, sf001)
+    assert diff_bags(spark_rows(got, [*KEY, "value"]), spark_rows(expected, [*KEY, "value"])) == []
