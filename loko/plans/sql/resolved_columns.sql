@@ -13,7 +13,7 @@ per_file AS (
            min(position) FILTER (WHERE contains(clean, CASE folder WHEN 'raw_oxygen' THEN 'do' WHEN 'raw_pH' THEN 'p_h' ELSE 'temp' END)) AS measure_pos
     FROM usable GROUP BY file_id
 ),
-judged AS (
+checked AS (
     SELECT f.file_id, p.date_pos, p.time_pos, p.measure_pos,
            CASE WHEN coalesce(p.n_date, 0) = 0 THEN 'no date column'
                 WHEN p.n_date > 1 THEN 'several date columns'
@@ -27,4 +27,4 @@ SELECT file_id,
        CAST(CASE WHEN error IS NULL THEN time_pos END AS INTEGER) AS time_pos,
        CAST(CASE WHEN error IS NULL THEN measure_pos END AS INTEGER) AS measure_pos,
        error
-FROM judged
+FROM checked
