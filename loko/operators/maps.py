@@ -40,20 +40,25 @@ def _nearest(x: Column, y: Column) -> Column:
     return F.when(x.isNotNull() & y.isNotNull(), best)
 
 
-def nearest_sensor(points: DataFrame, sensors: DataFrame) -> DataFrame:
-    """Per point: the nearest sensor of its site within that sensor's radius, and the distance.
-
-    Ties go to the smaller location name in binary order.
-    """
+def _points_with_sensor(points: DataFrame, sensors: DataFrame) -> DataFrame:
     joined = points.join(_sensor_arrays(sensors), F.col("site") == F.col("_s_site"), "left")
     best = _nearest(F.col("x"), F.col("y"))
     return joined.select(
         "point_id",
+        "site",
         best.getField("site_specific").alias("site_specific"),
         best.getField("distance").alias("distance"),
     )
 
 
+def nearest_sensor(points: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Per point: the nearest sensor of its site within that sensor's radius, and the distance.
+
+    Ties go to the smaller location name in binary order.
+    """
+    return _points_with_sensor(points, sensors).drop("site")
+
+
 def sensor_snapshot(readings: DataFrame, sensors: DataFrame, site: str, ts: Column, variable: str = "temperature") -> DataFrame:
     """Every mapped sensor of ``site`` with its reading at exactly ``ts`` (null when none)."""
     at_ts = readings.where(
@@ -67,7 +72,7 @@ def sensor_snapshot(readings: DataFrame, sensors: DataFrame, site: str, ts: Colu
 
 def point_latest_reading(points: DataFrame, sensors: DataFrame, readings: DataFrame, variable: str = "temperature") -> DataFrame:
     """Per point: its sensor and that sensor's latest reading time and value."""
-    chosen = nearest_sensor(points, sensors).join(points.select("point_id", "site"), "point_id")
+    chosen = _points_with_sensor(points, sensors)
     latest = readings.where(F.col("variable") == F.lit(variable)).groupBy(
         F.col("site").alias("_site"), F.col("site_specific").alias("_loc")
     ).agg(F.max("date_time_hst").alias("at"), F.max_by("value", "date_time_hst").alias("value"))
