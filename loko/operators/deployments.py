@@ -123,14 +123,24 @@ def _present_stacked(readings: DataFrame, deployments: DataFrame) -> DataFrame:
 
 def duplicate_key_report(readings: DataFrame, deployments: DataFrame) -> DataFrame:
     """Keys claimed by more than one stacked row: rows, deployments, the winner and
-    how far the claimed values spread."""
+    how far the claimed values spread.
+
+    Rows are first combined per key and deployment (partial aggregation
+    collapses repeated rows before the shuffle), then per key.
+    """
     rows = _present_stacked(readings, deployments)
     rank = stack_rank(F.col("priority"), F.col("line_no"))
-    out = rows.groupBy(*SENSOR_KEY).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("deployment_id").alias("n_deployments"),
-        F.min_by("deployment_id", rank).alias("kept_deployment"),
-        (F.max("value") - F.min("value")).alias("value_spread"),
+    per_dep = rows.groupBy(*SENSOR_KEY, "deployment_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min(rank).alias("_rank"),
+        F.min("value").alias("_lo"),
+        F.max("value").alias("_hi"),
+    )
+    out = per_dep.groupBy(*SENSOR_KEY).agg(
+        F.sum("_n").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_deployments"),
+        F.min_by("deployment_id", "_rank").alias("kept_deployment"),
+        (F.max("_hi") - F.min("_lo")).alias("value_spread"),
     )
     return out.where(F.col("n_rows") >= 2)
 
