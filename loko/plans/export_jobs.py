@@ -23,52 +23,62 @@ def _t(spark: SparkSession, tables_dir: str) -> Tables:
 
 
 def list_exports(spark: SparkSession, tables_dir: str, folder: str = FOLDER) -> DataFrame:
+    """Export files of one folder with extension and line count."""
     t = _t(spark, tables_dir)
     return exports.list_exports(t.export_files, t.export_lines, folder)
 
 
 def read_logger_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header and cells of every data line of csv exports."""
     t = _t(spark, tables_dir)
     return exports.read_logger_files(t.export_files, t.export_lines, kind="csv")
 
 
 def read_logger_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header and cells of every data line of tab-separated exports."""
     t = _t(spark, tables_dir)
     return exports.read_logger_files(t.export_files, t.export_lines, kind="txt")
 
 
 def read_exports(spark: SparkSession, tables_dir: str, folder: str = FOLDER) -> DataFrame:
+    """Data lines of one raw folder; fails on any unsupported file type."""
     t = _t(spark, tables_dir)
     return exports.read_exports(t.export_files, t.export_lines, folder)
 
 
 def clean_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snake_case names of every export header cell."""
     t = _t(spark, tables_dir)
     return ingest.header_names(t.export_files, t.export_lines).select("file_id", "position", "raw", "clean")
 
 
 def drop_matching_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names left in oxygen and pH exports after dropping temperature columns."""
     t = _t(spark, tables_dir)
     return ingest.drop_matching_columns(ingest.header_names(t.export_files, t.export_lines))
 
 
 def resolve_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date, time and measure column positions of every measure export, or why not."""
     t = _t(spark, tables_dir)
     facts = exports.header_facts(t.export_files, t.export_lines)
     return ingest.resolve_columns(facts, ingest.header_names(t.export_files, t.export_lines, facts))
 
 
 def tag_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pond of every export, from its file name."""
     t = _t(spark, tables_dir)
     return ingest.tag_site(t.export_files, t.name_tags)
 
 
 def tag_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Location of every temperature export, from its file name."""
     t = _t(spark, tables_dir)
     return ingest.tag_location(t.export_files, t.name_tags)
 
 
 def deployment_id_from_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deployment id of every export, from its file name."""
     files = _t(spark, tables_dir).export_files
     return files.select("file_id", exports.deployment_id(F.col("file_name")).alias("deployment_id"))
 
@@ -90,27 +100,33 @@ def _resolved_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def select_measure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measure value of every data line of resolved measure exports."""
     rows = _measure_lines(spark, tables_dir)
     return rows.select("file_id", "line_no", "variable", "site", "site_specific", "value")
 
 
 def combine_date_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date text (date and time cells joined) of every data line."""
     return _measure_lines(spark, tables_dir).select("file_id", "line_no", "date_text")
 
 
 def detect_clock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each measure export uses a 12-hour clock."""
     return ingest.detect_clock(_measure_lines(spark, tables_dir), _resolved_files(spark, tables_dir))
 
 
 def parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reading time of every data line, by the file's voted date order and clock."""
     return _parsed(spark, tables_dir).select("file_id", "line_no", "date_time_hst")
 
 
 def clock_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per measure export: lines failing its clock style and whether the other filled in."""
     return ingest.clock_fallback(_parsed(spark, tables_dir), _resolved_files(spark, tables_dir))
 
 
 def parse_with_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First explicit date format each data line fits, and its time."""
     rows = _measure_lines(spark, tables_dir).select("file_id", "line_no", "date_text")
     times = with_format_times(rows, "date_text")
     no, when = first_format([F.col(f"_f{i}") for i in range(1, len(FORMATS) + 1)])
@@ -127,16 +143,19 @@ def unparsed_time_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def file_layout_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Layout, header width, data lines and line endings of every export."""
     t = _t(spark, tables_dir)
     return exports.file_layout_profile(t.export_files, t.export_lines)
 
 
 def logger_serial_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Serial number from each export's title or header, checked against its name."""
     t = _t(spark, tables_dir)
     return exports.logger_serial_registry(t.export_files, t.export_lines)
 
 
 def logger_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logger events recorded in csv exports."""
     t = _t(spark, tables_dir)
     return exports.logger_event_log(t.export_files, t.export_lines)
 

@@ -52,28 +52,34 @@ def build_sensor_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trim_to_deployments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings taken while their logger was in the water, by any list window."""
     t = Tables(spark, tables_dir)
     return stk.trim_to_deployments(t.logger_readings, t.deployments)
 
 
 def union_deployments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trimmed readings of every included list entry, one copy per entry, with its priority."""
     t = Tables(spark, tables_dir)
     return stk.union_deployments(t.logger_readings, t.deployments)
 
 
 def union_variables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stacked readings as a wide table: one measure column per variable."""
     return stk.union_variables(union_deployments(spark, tables_dir))
 
 
 def to_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide table unpivoted back to variable and value, nulls kept."""
     return stk.to_long(union_variables(spark, tables_dir))
 
 
 def drop_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed readings without null or NaN values (logger event lines removed)."""
     return stk.drop_missing(Tables(spark, tables_dir).logger_readings)
 
 
 def fill_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed readings with a missing location set to General."""
     return stk.fill_location(Tables(spark, tables_dir).logger_readings)
 
 
@@ -85,6 +91,7 @@ def dedupe_first(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def percent_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of missing values per series of the stacked readings."""
     return stats.percent_missing(union_deployments(spark, tables_dir))
 
 
@@ -92,35 +99,43 @@ def percent_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def series_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One series of the sensor table (the usual pond, location and temperature)."""
     return ser.series_filter(sensor_data(spark, tables_dir), SITE, LOCATION, "temperature")
 
 
 def time_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last reading time, span and count of every series."""
     return stats.time_extent(sensor_data(spark, tables_dir))
 
 
 def period_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and mean of one series over one month (closed bounds)."""
     s = sensor_data(spark, tables_dir)
     return stats.period_mean(s, SITE, LOCATION, "temperature", MONTH_LO, MONTH_HI)
 
 
 def summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean, minimum, maximum and count per site and variable."""
     return stats.summary_stats(sensor_data(spark, tables_dir))
 
 
 def count_below(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hypoxic oxygen readings (below 2 mg/L) per pond."""
     return stats.count_below(sensor_data(spark, tables_dir))
 
 
 def percent_below(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percentage of oxygen readings below 2 mg/L per pond."""
     return stats.percent_below(sensor_data(spark, tables_dir))
 
 
 def site_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean temperature per pond, pooled over its locations."""
     return stats.site_mean(sensor_data(spark, tables_dir))
 
 
 def extreme_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Highest value of every series and the earliest time it was reached."""
     return stats.extreme_reading(sensor_data(spark, tables_dir))
 
 
@@ -133,10 +148,12 @@ def preview_result(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def collection_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Breaks of more than six hours between consecutive readings of a series."""
     return stats.collection_gaps(sensor_data(spark, tables_dir), 6 * 3600)
 
 
 def exclude_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A pond's temperature series without the locations its map hides."""
     return ser.exclude_locations(sensor_data(spark, tables_dir), SITE, ["Channel", "General"])
 
 
@@ -147,66 +164,82 @@ def at_instant(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def time_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings in a closed period, a date alone meaning its midnight."""
     return ser.time_range(sensor_data(spark, tables_dir), MONTH_LO, MONTH_HI)
 
 
 def highlight_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A pond's temperature readings with the chosen location marked."""
     return ser.highlight_location(sensor_data(spark, tables_dir), SITE, LOCATION)
 
 
 def mask_out_of_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings with values outside their pond's plausible range blanked."""
     return stats.mask_out_of_range(sensor_data(spark, tables_dir), Tables(spark, tables_dir).limits)
 
 
 def classify_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Oxygen and pH readings with their threshold class."""
     return ser.classify_readings(sensor_data(spark, tables_dir))
 
 
 def focus_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A pond's temperature series for the detail chart, chosen location last."""
     return ser.focus_series(sensor_data(spark, tables_dir), SITE, LOCATION, fahrenheit=False)
 
 
 def ordered_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One series in time order with positions, the data behind a line chart."""
     return ser.ordered_series(sensor_data(spark, tables_dir), SITE, "General", "oxygen")
 
 
 def to_fahrenheit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Temperature readings in degrees Fahrenheit."""
     return ser.fahrenheit_rows(sensor_data(spark, tables_dir))
 
 
 def time_at_fraction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label times at fixed fractions of every series' span."""
     return stats.time_at_fraction(sensor_data(spark, tables_dir))
 
 
 def hypoxia_monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly oxygen counts per pond: readings, hypoxic, healthy, hypoxic share."""
     return stats.hypoxia_monthly(sensor_data(spark, tables_dir))
 
 
 def daily_series_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily count, minimum, mean and maximum of every series."""
     return stats.daily_summary(sensor_data(spark, tables_dir))
 
 
 def pond_comparison_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly mean per pond and variable with the pond's rank."""
     return stats.pond_comparison_monthly(sensor_data(spark, tables_dir))
 
 
 def diel_range_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily temperature swing per location on days with at least 12 readings."""
     return stats.diel_range_daily(sensor_data(spark, tables_dir))
 
 
 def series_percentiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentiles of every series."""
     return stats.series_percentiles_approx(sensor_data(spark, tables_dir))
 
 
 def active_days_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate number of days with readings per pond and variable."""
     return stats.active_days_approx(sensor_data(spark, tables_dir))
 
 
 def out_of_range_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings outside the plausible limits per pond and variable."""
     return stats.out_of_range_report(sensor_data(spark, tables_dir), Tables(spark, tables_dir).limits)
 
 
 def hypoxic_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive hypoxic oxygen readings per series."""
     return stats.hypoxic_episodes(sensor_data(spark, tables_dir))
 
 
@@ -222,10 +255,12 @@ def publish_sensor_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def open_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register the published store as sensor_data; rows per (variable, site)."""
     return store.open_table(spark, published_store(spark, tables_dir))
 
 
 def convert_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key columns with the reading time as UTC text."""
     return store.convert_zone(sensor_data(spark, tables_dir))
 
 
@@ -237,14 +272,17 @@ def _csv_export(spark: SparkSession, tables_dir: str) -> str:
 
 
 def write_clean_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the sensor table as CSV (UTC times, NA for nulls); return its lines."""
     return store.read_clean_csv_lines(spark, _csv_export(spark, tables_dir))
 
 
 def read_clean_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the sensor table as CSV and read it back into the typed table."""
     return store.read_clean_csv(spark, _csv_export(spark, tables_dir))
 
 
 def to_json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sensor table as one JSON object per row."""
     return store.to_json_records(sensor_data(spark, tables_dir))
 
 
@@ -252,30 +290,36 @@ def to_json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def canonicalize_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names typed in user requests resolved to canonical names."""
     t = Tables(spark, tables_dir)
     return req.canonicalize_names(t.requests, t.aliases)
 
 
 def diagnose_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why each user request's series would be empty, or ok with its count."""
     t = Tables(spark, tables_dir)
     return req.diagnose_requests(t.requests, t.aliases, sensor_data(spark, tables_dir))
 
 
 def answer_series_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and mean of the requested series over each request's period."""
     t = Tables(spark, tables_dir)
     return req.answer_series_requests(t.requests, t.aliases, sensor_data(spark, tables_dir))
 
 
 def extract_requested_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The readings of each request's series in its period."""
     t = Tables(spark, tables_dir)
     return req.extract_requested_series(t.requests, t.aliases, sensor_data(spark, tables_dir))
 
 
 def sensor_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mapped sensor positions."""
     return maps.sensor_table(Tables(spark, tables_dir).sensors)
 
 
 def nearest_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sensor each map point selects, within its click radius."""
     t = Tables(spark, tables_dir)
     return maps.nearest_sensor(t.points, t.sensors)
 
@@ -287,36 +331,43 @@ def sensor_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def point_latest_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each map point's sensor and that sensor's latest temperature."""
     t = Tables(spark, tables_dir)
     return maps.point_latest_reading(t.points, t.sensors, sensor_data(spark, tables_dir))
 
 
 def reconcile_deployments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mismatches between the deployment list, parsed readings and export files."""
     t = Tables(spark, tables_dir)
     return deps.reconcile_deployments(t.deployments, t.logger_readings, t.export_files)
 
 
 def deployment_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per parsed deployment: rows, unparsed times, missing values, rows in window, status."""
     t = Tables(spark, tables_dir)
     return deps.deployment_quality_report(t.logger_readings, t.deployments)
 
 
 def deployment_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per list entry: readings inside its window, first and last, and readings outside."""
     t = Tables(spark, tables_dir)
     return deps.deployment_coverage_report(t.logger_readings, t.deployments)
 
 
 def duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys claimed by several stacked rows, the winner and the value spread."""
     t = Tables(spark, tables_dir)
     return deps.duplicate_key_report(t.logger_readings, t.deployments)
 
 
 def deployment_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of deployments claiming common keys."""
     t = Tables(spark, tables_dir)
     return deps.deployment_overlaps(t.logger_readings, t.deployments)
 
 
 def late_arrivals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from a deployment's end to its export's arrival; late past 90 days."""
     t = Tables(spark, tables_dir)
     return deps.late_arrivals_report(t.export_files, t.deployments)
 
