@@ -314,3 +314,32 @@ def exceedance_days(df: DataFrame, limits: DataFrame) -> DataFrame:
         F.count_if(F.col("_n_out") > 0).alias("days_outside"),
         F.sum("_n_out").cast("long").alias("n_outside"),
     )
+
+
+EPOCH = "1970-01-01 00:00:00"
+
+
+def series_resample(df: DataFrame, step_seconds: int = 1800) -> DataFrame:
+    """Every series averaged over fixed steps of wall-clock time, empty steps included.
+
+    Steps are counted from 1970-01-01 00:00, so they line up across series.
+    Readings are aggregated per (series, step) and joined to the full list of
+    steps between each series' first and last reading, both sides hashed on
+    (series, step), so a long series is spread over many tasks.
+    """
+    epoch = F.lit(EPOCH).cast("timestamp_ntz")
+    step = F.floor(F.timestamp_diff("SECOND", epoch, F.col("date_time_hst")) / F.lit(step_seconds)).cast("long")
+    stepped = df.select(*SERIES_KEY, step.alias("_k"), "value")
+    per_step = stepped.groupBy(*SERIES_KEY, "_k").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean_value")
+    )
+    spans = stepped.groupBy(*SERIES_KEY).agg(F.min("_k").alias("_lo"), F.max("_k").alias("_hi"))
+    steps = spans.select(*SERIES_KEY, F.explode(F.sequence(F.col("_lo"), F.col("_hi"))).alias("_k"))
+    joined = join_null_safe(steps, per_step, [*SERIES_KEY, "_k"], "left")
+    start = F.timestamp_add("SECOND", F.col("_k") * F.lit(step_seconds), epoch)
+    return joined.select(
+        *SERIES_KEY,
+        start.alias("step_start"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+        "mean_value",
+    )

@@ -483,3 +483,8 @@ def exceedance_days_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per site, variable and month: days with readings and days with any reading
     outside the plausible limits."""
     return stats.exceedance_days(sensor_data(spark, tables_dir), Tables(spark, tables_dir).limits)
+
+
+def series_resample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every series averaged over 30-minute steps, empty steps reported with n = 0."""
+    return stats.series_resample(sensor_data(spark, tables_dir), 1800)
