@@ -236,10 +236,11 @@ def parsed_lines(files: DataFrame, lines: DataFrame, name_tags: DataFrame) -> Da
     Also carries the file's vote (``twelve_hour``, ``n_lines``, ``n_failed``,
     ``fallback``) and whether the line needed the other clock style.
     """
-    # The candidates feed both the per-file vote and the lines themselves. One
-    # exchange (hashed on the line, so no file is gathered in one task) lets
-    # both read the parsed lines instead of parsing every line twice.
-    cands = _with_candidates(measure_lines(files, lines, name_tags)).repartition("file_id", "line_no")
+    # The lines feed both the per-file vote and the output. One exchange
+    # (hashed on the line, so no file is gathered in one task) lets both read
+    # the split lines instead of splitting every line twice, and keeps cell
+    # splitting and date parsing in separate, smaller generated code.
+    cands = _with_candidates(measure_lines(files, lines, name_tags).repartition("file_id", "line_no"))
     votes = small_side(clock_votes(cands), rows_at_most=files.count())
     rows = cands.join(votes, "file_id")
     own_12 = F.col("twelve_hour")
