@@ -43,9 +43,15 @@ def month_of(ts: Column) -> Column:
     return F.make_date(F.year(ts), F.month(ts), F.lit(1))
 
 
+def wall_micros(ts: Column) -> Column:
+    """Microseconds on the wall clock from 1970-01-01 00:00 to an NTZ time."""
+    whole = F.unix_date(F.to_date(ts)).cast("long") * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60
+    return whole * 1_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
-    """Whole seconds from ``start`` to ``end``."""
-    return F.timestamp_diff("SECOND", start, end)
+    """Whole seconds from ``start`` to ``end`` on the wall clock."""
+    return ((wall_micros(end) - wall_micros(start)) / F.lit(1_000_000)).cast("long")
 
 
 def add_seconds(ts: Column, seconds: Column) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loko.functions.timefmt import wall_micros
 from loko.operators.sizing import small_side
 from loko.operators.stacking import in_window, is_present, stack_rank, union_deployments
 from loko.schema import SENSOR_KEY
@@ -179,7 +180,6 @@ def late_arrivals_report(files: DataFrame, deployments: DataFrame, late_days: fl
     )
     with_id = files.select("file_id", "received_at", deployment_id(F.col("file_name")).alias("deployment_id"))
     joined = with_id.join(small_side(ended, persist=True), F.col("deployment_id") == F.col("_id"))
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    ended_micros = F.timestamp_diff("MICROSECOND", epoch, F.col("_end")) + F.lit(HST_OFFSET_SECONDS * 1_000_000)
+    ended_micros = wall_micros(F.col("_end")) + F.lit(HST_OFFSET_SECONDS * 1_000_000)
     lag_days = (F.unix_micros(F.col("received_at")) - ended_micros).cast("double") / F.lit(86400.0 * 1_000_000)
     return joined.select("file_id", "deployment_id", lag_days.alias("lag_days"), (lag_days > F.lit(late_days)).alias("late"))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loko.functions.timefmt import day_of, month_of, ntz_literal, seconds_between
+from loko.functions.timefmt import day_of, month_of, ntz_literal, seconds_between, wall_micros
 from loko.functions.units import HEALTHY, HYPOXIC
 from loko.operators.sizing import join_null_safe, small_side
 from loko.operators.stacking import is_present
@@ -212,11 +212,13 @@ def series_percentiles_approx(df: DataFrame, accuracy: int = 10000) -> DataFrame
     return out.select(*SERIES_KEY, "n", F.col("_q")[0].alias("p10"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p90"))
 
 
-def active_days_approx(df: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Approximate distinct reading days per (site, variable), exact row count."""
-    return df.groupBy("site", "variable").agg(
-        F.approx_count_distinct(day_of(F.col("date_time_hst")), rsd).alias("days"), _count().alias("n")
-    )
+def active_days_approx(df: DataFrame) -> DataFrame:
+    """Distinct reading days and rows per (site, variable).
+
+    Rows are counted per day first, which is exact and leaves few rows to count days in.
+    """
+    per_day = df.groupBy("site", "variable", day_of(F.col("date_time_hst")).alias("_day")).agg(_count().alias("_n"))
+    return per_day.groupBy("site", "variable").agg(F.count("_day").alias("days"), F.sum("_n").alias("n"))
 
 
 def out_of_range_report(df: DataFrame, limits: DataFrame) -> DataFrame:
@@ -328,7 +330,7 @@ def series_resample(df: DataFrame, step_seconds: int = 1800) -> DataFrame:
     (series, step), so a long series is spread over many tasks.
     """
     epoch = F.lit(EPOCH).cast("timestamp_ntz")
-    step = F.floor(F.timestamp_diff("SECOND", epoch, F.col("date_time_hst")) / F.lit(step_seconds)).cast("long")
+    step = F.floor(wall_micros(F.col("date_time_hst")) / F.lit(step_seconds * 1_000_000)).cast("long")
     stepped = df.select(*SERIES_KEY, step.alias("_k"), "value")
     per_step = stepped.groupBy(*SERIES_KEY, "_k").agg(
         F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean_value")

@@ -1,8 +1,7 @@
 """Read-only SQL over the sensor table, and titled views for dashboards.
 
-A user's text is accepted only if it parses as a single query: it is wrapped
-as a subquery, so statements (DROP, INSERT, SET, several statements) fail to
-parse before anything runs. This guards against mistakes, not against a
+A user's text is accepted only if Spark's parser takes it as a single query, so
+statements (DROP, INSERT, SET, several statements) fail before anything runs. This guards against mistakes, not against a
 determined user: functions such as ``reflect`` still run inside a query.
 """
 
@@ -31,6 +30,8 @@ def run_query(spark: SparkSession, sql: str) -> DataFrame:
     if not text:
         raise QueryRejected("empty query")
     try:
+        # The text must be one query by itself, not only inside the brackets.
+        spark._jsparkSession.sessionState().sqlParser().parseQuery(text)
         return spark.sql(f"SELECT * FROM (\n{text}\n) AS q")
     except Exception as err:  # parse and analysis errors of any kind
         raise QueryRejected(f"query rejected: {err}") from err

@@ -21,7 +21,8 @@ MEASURE_FOLDERS = {"raw_temperature": "temperature", "raw_pH": "pH", "raw_oxygen
 
 # A CSV cell after a separating comma: quoted runs (commas inside stay),
 # other characters, or an unterminated quote running to the end of the line.
-CSV_CELL = ',((?:"[^"]*"|[^,"]|"[^"]*$)*)'
+# The quantifiers never give back what they took, so long cells need no stack.
+CSV_CELL = ',((?:"[^"]*+"|[^,"]++|"[^"]*+$)*+)'
 
 
 def extension(file_name: Column) -> Column:

@@ -122,8 +122,8 @@ def write_clean_csv(df: DataFrame, path: str) -> None:
         out.write.mode(replace_mode(path))
         .option("header", True)
         .option("nullValue", "NA")
-        .option("emptyValue", "")
-        .option("quoteAll", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     remember_written(path)

@@ -31,13 +31,13 @@ def _lines(spark, per_file):
 
 
 TAGS = [
-    ("site", 1, "kalauhaihai", "Kalauhaihai"),
-    ("site", 2, "kanewai", "Kanewai"),
-    ("location", 1, "garage", "Garage"),
-    ("location", 2, "shade", "Shade"),
-    ("location", 3, "rock", "Rock"),
-    ("location", 4, "springledge", "Springledge"),
-    ("location", 5, "berry", "Berry"),
+    ("site", 1, "stonebasin", "Stonebasin"),
+    ("site", 2, "mirrorpond", "Mirrorpond"),
+    ("location", 1, "jetty", "Jetty"),
+    ("location", 2, "sluice", "Sluice"),
+    ("location", 3, "reedbed", "Reedbed"),
+    ("location", 4, "culvert", "Culvert"),
+    ("location", 5, "palm", "Palm"),
 ]
 
 
@@ -70,17 +70,17 @@ def test_tags_take_the_best_ranked_match(spark):
     files = _files(
         spark,
         [
-            ("raw_temperature", "data_temp_x_kanewaishadeunderxmasberry_1.csv"),
-            ("raw_temperature", "data_temp_x_KanewaiSpringledgeMakaiEnd_2.csv"),
-            ("raw_temperature", "data_temp_x_kalauhaihaikanewai_rockbygarage_3.csv"),
+            ("raw_temperature", "data_temp_x_mirrorpondsluicebyoldpalm_1.csv"),
+            ("raw_temperature", "data_temp_x_MirrorpondCulvertEastBank_2.csv"),
+            ("raw_temperature", "data_temp_x_stonebasinmirrorpond_reedbedbyjetty_3.csv"),
             ("raw_temperature", "data_temp_x_nowhere_4.csv"),
         ],
     )
     tags = spark.createDataFrame(TAGS, NAME_TAGS)
     sites = {r["file_id"]: r["site"] for r in ingest.tag_site(files, tags).collect()}
     locs = {r["file_id"]: r["site_specific"] for r in ingest.tag_location(files, tags).collect()}
-    assert sites == {1: "Kanewai", 2: "Kanewai", 3: "Kalauhaihai", 4: None}
-    assert locs == {1: "Shade", 2: "Springledge", 3: "Garage", 4: None}
+    assert sites == {1: "Mirrorpond", 2: "Mirrorpond", 3: "Stonebasin", 4: None}
+    assert locs == {1: "Sluice", 2: "Culvert", 3: "Jetty", 4: None}
 
 
 def test_resolve_columns_fails_clearly(spark):
@@ -100,7 +100,7 @@ def test_resolve_columns_fails_clearly(spark):
     assert got[3] == (3, 2, 1, None)
 
 
-def _parse(spark, texts, folder="raw_temperature", name="data_temp_x_kanewaishade_1.csv"):
+def _parse(spark, texts, folder="raw_temperature", name="data_temp_x_mirrorpondsluice_1.csv"):
     files = _files(spark, [(folder, name)])
     lines = _lines(spark, {1: ['"#","Date Time","Temp"'] + [f"{i},{t},25.0" for i, t in enumerate(texts, start=1)]})
     tags = spark.createDataFrame(TAGS, NAME_TAGS)
@@ -199,16 +199,16 @@ def test_snapshot_keeps_unread_sensors_and_drops_unmapped(spark):
     s = _sensor_rows(
         spark,
         [
-            (T(2024, 1, 1), "Kanewai", "Norfolk", "temperature", 25.0),
-            (T(2024, 1, 1), "Kanewai", "Shade", "temperature", 26.0),
-            (T(2024, 1, 1), "Kalauhaihai", "Auwai", "temperature", 27.0),
+            (T(2024, 1, 1), "Mirrorpond", "Norfolk", "temperature", 25.0),
+            (T(2024, 1, 1), "Mirrorpond", "Sluice", "temperature", 26.0),
+            (T(2024, 1, 1), "Stonebasin", "Auwai", "temperature", 27.0),
         ],
     )
     sensors = spark.createDataFrame(
-        [("Kanewai", "Norfolk", 1.0, 1.0, 0.5), ("Kanewai", "Auwai", 2.0, 2.0, 0.5), ("Kalauhaihai", "Auwai", 3.0, 3.0, 0.5)],
+        [("Mirrorpond", "Norfolk", 1.0, 1.0, 0.5), ("Mirrorpond", "Auwai", 2.0, 2.0, 0.5), ("Stonebasin", "Auwai", 3.0, 3.0, 0.5)],
         SENSORS,
     )
-    got = {r["site_specific"]: r["value"] for r in maps.sensor_snapshot(s, sensors, "Kanewai", F.lit(T(2024, 1, 1))).collect()}
+    got = {r["site_specific"]: r["value"] for r in maps.sensor_snapshot(s, sensors, "Mirrorpond", F.lit(T(2024, 1, 1))).collect()}
     assert got == {"Norfolk": 25.0, "Auwai": None}
 
 
@@ -228,15 +228,15 @@ def test_oxygen_classes_and_fahrenheit(spark):
 
 def test_names_resolve_whatever_the_spelling(spark):
     aliases = spark.createDataFrame(
-        [("site", "kane wai", "Kanewai"), ("site", "Kalauhaihai", "Kalauhaihai"), ("variable", "water temp", "temperature"), ("variable", "o2", "oxygen")],
+        [("site", "mirror pond", "Mirrorpond"), ("site", "Stonebasin", "Stonebasin"), ("variable", "water temp", "temperature"), ("variable", "o2", "oxygen")],
         "kind string, alias string, canonical string",
     )
     reqs = spark.createDataFrame(
-        [(1, "Kānewai", None, "water temp", T(2024, 1, 1), None), (2, "kalauhaihaʻi", "general", "O2", T(2024, 1, 1), None)],
+        [(1, "Mīrrorpōnd", None, "water temp", T(2024, 1, 1), None), (2, "stonebasiʻn", "general", "O2", T(2024, 1, 1), None)],
         "request_id bigint, site string, site_specific string, variable string, lo timestamp_ntz, hi timestamp_ntz",
     )
     got = {r["request_id"]: tuple(r)[1:] for r in requests.canonicalize_names(reqs, aliases).collect()}
-    assert got == {1: ("Kanewai", None, "temperature"), 2: ("Kalauhaihai", "General", "oxygen")}
+    assert got == {1: ("Mirrorpond", None, "temperature"), 2: ("Stonebasin", "General", "oxygen")}
 
 
 @pytest.mark.parametrize("n,expected", [(10, 10), (11, 5)])
