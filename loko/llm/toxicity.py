@@ -23,7 +23,7 @@ WINDOW, STRIDE = 32, 24
 WORD_ROWS, TRIPLE_ROWS = 1 << 16, 1 << 14
 WORD_SIZE, TRIPLE_SIZE, STATE = 8, 8, 8
 #: Labelled texts of each class that training uses at most.
-SAMPLE_TEXTS = 2500
+SAMPLE_TEXTS = 1500
 #: Words scored at a time, which bounds a task's memory for texts of any length.
 CHUNK_WORDS = 1 << 16
 
@@ -51,36 +51,45 @@ def _row(code: np.ndarray, rows: int) -> np.ndarray:
 class Words:
     """The words of texts, as rows of the two tables of learned vectors."""
 
-    def __init__(self, texts: list[bytes]):
+    def __init__(self, texts: list[bytes], at_once: int = 256):
+        parts = [self._read(texts[i : i + at_once]) for i in range(0, max(1, len(texts)), at_once)]
+        shift = np.cumsum([0] + [len(triples) for triples, *_ in parts])
+        #: Row of the byte triple centred on each byte.
+        self.triples = np.concatenate([p[0] for p in parts])
+        self.starts = np.concatenate([p[1] + s for p, s in zip(parts, shift)])
+        self.lengths = np.concatenate([p[2] for p in parts])
+        self.words = np.concatenate([p[3] for p in parts])
+        #: First word of each text, and the number of words.
+        self.bounds = np.concatenate(([0], np.cumsum(np.concatenate([p[4] for p in parts]))))
+
+    def _read(self, texts: list[bytes]) -> tuple[np.ndarray, ...]:
         data = b"\0" + b"\0\0".join(texts) + b"\0\0"
         c = LETTER[np.frombuffer(data, np.uint8)]
-        inside = c > 0
-        edge = np.diff(inside.astype(np.int8))
-        self.starts = np.flatnonzero(edge == 1) + 1
-        ends = np.flatnonzero(edge == -1) + 1
-        self.lengths = ends - self.starts
-        #: Byte triples centred on each byte; the bytes beside a word count as 0.
+        edge = np.diff((c > 0).astype(np.int8))
+        starts = np.flatnonzero(edge == 1) + 1
+        # The bytes beside a word count as 0.
         mixed = c * np.uint32(7919)
         mixed[1:] += c[:-1] * np.uint32(7919 * 7919)
         mixed[:-1] += c[1:]
-        self.triples = _row(mixed, TRIPLE_ROWS)
-        # A word's row follows from the sum of a hash of each byte and its place.
-        self.words = self._hashes(c)
-        size = np.array([len(t) for t in texts], np.int64) + 2
-        bounds = np.concatenate(([0], np.cumsum(size)))
-        self.bounds = np.searchsorted(self.starts, bounds)
-
-    def _hashes(self, c: np.ndarray) -> np.ndarray:
-        if not len(self.starts):
+        ends = np.concatenate(([0], np.cumsum([len(t) + 2 for t in texts], dtype=np.int64)))
+        return (
+            _row(mixed, TRIPLE_ROWS).astype(np.uint16),
+            starts,
+            np.flatnonzero(edge == -1) + 1 - starts,
+            self._hashes(c, starts),
+            np.diff(np.searchsorted(starts, ends)),
+        )
+
+    def _hashes(self, c: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """A word's row follows from the sum of a hash of each byte and its place."""
+        if not len(starts):
             return np.zeros(0, np.int32)
         place = np.arange(len(c), dtype=np.uint32)
-        place[self.starts[0] :] -= np.repeat(
-            self.starts.astype(np.uint32), np.diff(np.concatenate((self.starts, [len(c)])))
-        )
+        place[starts[0] :] -= np.repeat(starts.astype(np.uint32), np.diff(np.append(starts, len(c))))
         mixed = (c + np.uint32(1)) * (place * np.uint32(2246822519) + np.uint32(3266489917))
         mixed ^= mixed >> np.uint32(15)
         mixed[c == 0] = 0
-        return _row(np.add.reduceat(mixed, self.starts, dtype=np.uint32), WORD_ROWS)
+        return _row(np.add.reduceat(mixed, starts, dtype=np.uint32), WORD_ROWS)
 
     def triple_means(self, table: np.ndarray, a: int, b: int) -> np.ndarray:
         """Mean triple vector of words ``a`` to ``b``."""
@@ -232,12 +241,12 @@ def score_windows(p: Params, words: Words, start: np.ndarray, length: np.ndarray
 
 
 def score_texts(p: Params, texts: list[bytes]) -> np.ndarray:
-    """Score from 0 to 1 of each whole text."""
+    """Score from 0 to 1 of each whole text; one without words scores 0."""
     words = Words(texts)
     start, length, text = windows_of(words.bounds)
     worst = np.full(len(texts), -np.inf, np.float32)
     np.maximum.at(worst, text, score_windows(p, words, start, length))
-    return _sigmoid(worst.astype(np.float64))
+    return np.where(np.diff(words.bounds) > 0, _sigmoid(worst.astype(np.float64)), 0.0)
 
 
 def train(texts: list[bytes], toxic: np.ndarray, passes: int = 8, batch: int = 256, rate: float = 0.01, seed: int = 5) -> Params:
