@@ -132,6 +132,8 @@ def mix_sources(
     the document is taken) and ``taken`` (its words, repeats counted). A null
     source is a source of its own. Null and empty texts have size 0; they
     take no words and are copied as often as their source is as a whole.
+    Documents are taken whole, so a source misses its target by less than its
+    longest document, and by a word or so where it has short ones.
     Rows that agree in id, source and size are interchangeable. Other columns
     are ignored; an empty table gives an empty result.
     """

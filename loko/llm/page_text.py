@@ -136,6 +136,9 @@ def smoothed(ratios: np.ndarray, width: float = SMOOTHING) -> np.ndarray:
 
 def main_text(html: str) -> str:
     """Blocks of the page's main text, one per line; empty if there is none."""
+    cut = html.rfind("<")
+    if cut > html.rfind(">") and re.match(r"</?[a-zA-Z!]", html[cut : cut + 3]):
+        html = html[:cut]  # a tag that the page breaks off in
     page = PageLines()
     page.feed(html)
     page.close()

@@ -150,6 +150,8 @@ def secret_spans(
             ).alias("spans")
         )
     )
+    # Written, so that the join below can split a text that very many paths hold.
+    spans = written(spans, "secret-spans")
     paths = docs.select(F.col(id_col).alias("doc_id"), text_address(F.col(text_col)).alias("sha"))
     none = F.array().cast(spans.schema["spans"].dataType)
     return paths.join(spans, "sha", "left").select(

@@ -45,7 +45,7 @@ def write_token_files(
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, end = text_encoder(definition), end_id.to_bytes(4, "little")
         for batch in texts:
-            ids = [encoder.encode(text) + end for text in batch.to_pylist()]
+            ids = [encoder.encode(text.as_py()) + end for text in batch]
             offsets = np.concatenate(([0], np.cumsum([len(x) // 4 for x in ids]))).astype(np.int32)
             values = pa.array(np.frombuffer(b"".join(ids), dtype="<i4"))
             yield pa.ListArray.from_arrays(pa.array(offsets), values)

@@ -14,7 +14,7 @@ import regex
 from tokenizers import Tokenizer
 
 #: Words remembered per worker; at this number the memory starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 #: How the byte-level tokenizer cuts a text.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: White space whose pieces do not end where a space begins.

@@ -249,17 +249,17 @@ def score_texts(p: Params, texts: list[bytes]) -> np.ndarray:
     return np.where(np.diff(words.bounds) > 0, _sigmoid(worst.astype(np.float64)), 0.0)
 
 
-def train(texts: list[bytes], toxic: np.ndarray, passes: int = 8, batch: int = 256, rate: float = 0.01, seed: int = 5) -> Params:
-    """Fit the network to texts and their labels (0 or 1)."""
+def train(texts: list[bytes], toxic: np.ndarray, updates: int = 144, batch: int = 256, rate: float = 0.01, seed: int = 5) -> Params:
+    """Fit the network to texts and their labels (0 or 1), in passes until ``updates`` are made."""
     p, rng = new_params(seed), np.random.default_rng(seed)
-    if not len(texts):
-        return p
     words = Words(texts)
+    if not len(words.starts):
+        return p
     start, length, text = windows_of(words.bounds)
     first = np.searchsorted(text, np.arange(len(texts) + 1))
     mean, square = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
     done = 0
-    for turn in range(passes):
+    while done < updates:
         scores = score_windows(p, words, start, length)
         by_score = np.lexsort((scores, text))
         worst = by_score[first[1:] - 1]
@@ -267,7 +267,7 @@ def train(texts: list[bytes], toxic: np.ndarray, passes: int = 8, batch: int = 2
         # Any window of a clean text is clean; of a toxic one, the worst is
         # taken to be toxic. At first, no score tells the worst.
         clean = toxic == 0
-        chosen = np.concatenate((other if turn == 0 else worst, other[clean]))
+        chosen = np.concatenate((worst if done else other, other[clean]))
         label = np.concatenate((toxic, toxic[clean])).astype(np.float32)
         order = rng.permutation(len(chosen))
         for i in range(0, len(order), batch):
