@@ -61,8 +61,9 @@ def sample_per_class(rows: DataFrame, class_col: str, draw: Column, most: int) -
         .where(F.col("__place") <= most)
         .groupBy(F.col(class_col).alias("__class")).agg(F.max("__draw").alias("__limit"))
     )
+    # One row per class, so texts need not move to meet their class's limit.
     return (
-        drawn.join(limits, (F.col(class_col) == F.col("__class")) & (F.col("__draw") <= F.col("__limit")))
+        drawn.join(F.broadcast(limits), (F.col(class_col) == F.col("__class")) & (F.col("__draw") <= F.col("__limit")))
         .dropDuplicates([class_col, "__draw"])
         .select(*rows.columns)
     )
