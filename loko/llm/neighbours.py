@@ -230,7 +230,11 @@ def build_shards(vectors: DataFrame, copies: int, shard_vectors: int = SHARD_VEC
             }
         )
 
-    return written(dealt.select("width", "shard", "ids", "vector").groupBy("width", "shard").applyInPandas(build, SHARD), "graphs")
+    # Building takes long for few bytes, so the shards are spread over a set
+    # number of tasks instead of one by the size of their data.
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = dealt.select("width", "shard", "ids", "vector").repartition(tasks, "width", "shard")
+    return written(spread.groupBy("width", "shard").applyInPandas(build, SHARD), "graphs")
 
 
 def _answer(graph: Graph, exact: np.ndarray, ids: np.ndarray, ends: np.ndarray, asked: np.ndarray, queries: np.ndarray, most: int) -> pd.DataFrame:
