@@ -11,9 +11,10 @@ from loko.functions.timestamps import FORMATS, first_format, with_format_times
 from loko.operators.stacking import ranked_sensor_rows, union_deployments
 from loko.plans import ingest
 from loko.plans.sensor_data import read_stacked, write_stacked
-from loko.session import fresh_folder, remember_written, replace_mode
+from loko.session import lasting_folder
 from loko.sources import exports, store
 from loko.sources.tables import Tables
+from loko.sources.versions import read_table_version, replace_table
 
 FOLDER = "raw_temperature"
 
@@ -136,10 +137,10 @@ def parse_with_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unparsed_time_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines whose time did not parse, written to a side table and read back."""
     rows = _parsed(spark, tables_dir).where(F.col("date_time_hst").isNull())
-    path = os.path.join(fresh_folder(spark, "quarantine"), "unparsed_times")
-    rows.select("file_id", "line_no", "date_text").write.mode(replace_mode(path)).parquet(path)
-    remember_written(path)
-    return spark.read.parquet(path)
+    out = rows.select("file_id", "line_no", "date_text")
+    path = os.path.join(lasting_folder(spark, "quarantine", tables_dir.rstrip("/")), "unparsed_times")
+    replace_table(out, path)
+    return read_table_version(spark, path, out.schema)
 
 
 def file_layout_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,12 +161,6 @@ def logger_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.logger_event_log(t.export_files, t.export_lines)
 
 
-def _write_report(df: DataFrame, folder: str, name: str) -> None:
-    path = os.path.join(folder, name)
-    df.write.mode(replace_mode(path)).parquet(path)
-    remember_written(path)
-
-
 def ingest_variable_exports(spark: SparkSession, tables_dir: str, folder: str = FOLDER) -> DataFrame:
     """One raw folder -> its trimmed per-variable table, written and read back.
 
@@ -173,9 +168,9 @@ def ingest_variable_exports(spark: SparkSession, tables_dir: str, folder: str =
     """
     t = _t(spark, tables_dir)
     out = ingest.ingest_variable_exports(t.export_files, t.export_lines, t.deployments, t.name_tags, folder)
-    work = fresh_folder(spark, "ingest")
+    work = lasting_folder(spark, "ingest", tables_dir.rstrip("/"), folder)
     in_folder = t.export_files.where(F.col("folder") == F.lit(folder))
-    _write_report(ingest.unresolved_files(in_folder, t.export_lines, t.name_tags), work, "unresolved_files")
+    replace_table(ingest.unresolved_files(in_folder, t.export_lines, t.name_tags), os.path.join(work, "unresolved_files"))
     path = os.path.join(work, ingest.MEASURE_FOLDERS.get(folder, folder))
     write_stacked(out, path)
     return read_stacked(spark, path).select(*out.columns)
@@ -184,11 +179,11 @@ def ingest_variable_exports(spark: SparkSession, tables_dir: str, folder: str =
 def rebuild_sensor_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest every raw folder, stack with parsed readings, build and publish from scratch."""
     t = _t(spark, tables_dir)
-    work = fresh_folder(spark, "rebuild")
-    _write_report(exports.unsupported_files(t.export_files), work, "unsupported_files")
+    work = lasting_folder(spark, "rebuild", tables_dir.rstrip("/"))
+    replace_table(exports.unsupported_files(t.export_files), os.path.join(work, "unsupported_files"))
     measure = t.export_files.where(F.col("folder").isin(*ingest.MEASURE_FOLDERS))
     exports.require_supported(measure)
-    _write_report(ingest.unresolved_files(measure, t.export_lines, t.name_tags), work, "unresolved_files")
+    replace_table(ingest.unresolved_files(measure, t.export_lines, t.name_tags), os.path.join(work, "unresolved_files"))
     from_exports = union_deployments(ingest.readings_from_exports(measure, t.export_lines, t.name_tags), t.deployments)
     stacked = union_deployments(t.logger_readings, t.deployments).unionByName(from_exports)
     stacked_path = os.path.join(work, "stacked")

@@ -26,9 +26,9 @@ from loko.plans.sensor_data import (
     sensor_data,
 )
 from loko.schema import SENSOR_KEY, TABLES
-from loko.session import fresh_folder
+from loko.session import fresh_folder, lasting_folder
 from loko.sources import store
-from loko.sources.tables import Tables
+from loko.sources.tables import Tables, tables_state
 from loko.streaming import exports as xs
 from loko.streaming import merge
 from loko.streaming import readings as rs
@@ -247,7 +247,7 @@ def hypoxic_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_sensor_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the sensor table into a fresh folder and read it back."""
     rows = sensor_data(spark, tables_dir)
-    path = os.path.join(fresh_folder(spark, "publish"), "sensor_data")
+    path = os.path.join(lasting_folder(spark, "publish", tables_dir.rstrip("/")), "sensor_data")
     store.publish_sensor_table(rows, path)
     return store.read_sensor_store(spark, path)
 
@@ -413,27 +413,18 @@ def _table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     )
 
 
-_STREAMS: dict[tuple[str, str, str], str] = {}
+def _stream_folder(spark: SparkSession, tables_dir: str, kind: str, *tables: str) -> str:
+    """The state folder of one kind of stream over ``tables_dir``.
 
-
-def _state_root(spark: SparkSession, tables_dir: str, kind: str) -> tuple[str, bool]:
-    """The state folder of one kind of stream over ``tables_dir`` in this application.
-
-    A stream keeps its folder (outputs and checkpoint) between calls, so a
-    later call resumes from its checkpoint and takes only new input.
+    A stream keeps its folder (outputs and checkpoint) between calls and
+    applications, so a later one resumes and takes only new input. Tables
+    that were replaced since make a new stream.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), kind)
-    root = _STREAMS.get(key)
-    if root is None:
-        root = fresh_folder(spark, kind)
-        _STREAMS[key] = root
-        return root, True
-    return root, False
+    return lasting_folder(spark, kind, tables_dir.rstrip("/"), tables_state(spark, tables_dir, *tables))
 
 
 def _readings_stream_state(spark: SparkSession, tables_dir: str) -> rs.StreamPaths:
-    root, _ = _state_root(spark, tables_dir, "readings-stream")
-    paths = rs.StreamPaths(root)
+    paths = rs.StreamPaths(_stream_folder(spark, tables_dir, "readings-stream", "logger_readings", "deployments"))
     source = _table_stream(spark, tables_dir, "logger_readings")
     rs.run_readings_stream(spark, source, Tables(spark, tables_dir).deployments, paths)
     return paths
@@ -455,11 +446,12 @@ def stream_hourly_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_new_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish from the parsed readings (first call), then stream newly arrived
-    export files into the store."""
+    """Publish from the parsed readings (unless done before), then stream newly
+    arrived export files into the store."""
     t = Tables(spark, tables_dir)
-    root, first = _state_root(spark, tables_dir, "export-stream")
-    if first:
+    inputs = ("logger_readings", "export_files", "export_lines", "deployments", "name_tags")
+    root = _stream_folder(spark, tables_dir, "export-stream", *inputs)
+    if not store.is_published(spark, os.path.join(root, "sensor_data")):
         publish_sensor_data(spark, t.logger_readings, t.deployments, root)
     source = _table_stream(spark, tables_dir, "export_files")
     xs.run_export_stream(spark, source, t.export_lines, t.deployments, t.name_tags, root)
@@ -472,7 +464,7 @@ def upsert_sensor_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     later = F.col("deployment_id").rlike("[02468]$")
     first_part = t.deployments.where(~later)
     second_part = t.deployments.where(later)
-    folder = fresh_folder(spark, "upsert")
+    folder = lasting_folder(spark, "upsert", tables_dir.rstrip("/"))
     path = publish_sensor_data(spark, t.logger_readings, first_part, folder)
     candidates = merge.ranked_candidates(stk.union_deployments(t.logger_readings, second_part)).checkpoint()
     merge.merge_into_store(spark, path, candidates)

@@ -10,29 +10,29 @@ written files instead of re-running the trim.
 from __future__ import annotations
 
 import os
-import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loko.operators.stacking import ranked_sensor_rows, union_deployments
 from loko.schema import STACKED
-from loko.session import fresh_folder, remember_written, replace_mode
+from loko.session import lasting_folder
+from loko.sources import versions
 from loko.sources.store import publish_sensor_table, read_sensor_store
-from loko.sources.tables import Tables
+from loko.sources.tables import Tables, tables_state
 
 
 def write_stacked(stacked: DataFrame, path: str) -> None:
-    """Write stacked rows as one table per variable, replacing an earlier
-    version this process wrote at ``path``."""
-    stacked.write.mode(replace_mode(path)).option("partitionOverwriteMode", "static").partitionBy("variable").parquet(path)
-    remember_written(path)
+    """Publish stacked rows as one table per variable, in place of an earlier version."""
+    versions.replace_table(stacked, path, ("variable",))
 
 
 def read_stacked(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(STACKED).parquet(path)
+    return versions.read_table_version(spark, path, STACKED)
 
 
-def publish_sensor_data(spark: SparkSession, readings: DataFrame, deployments: DataFrame, folder: str) -> str:
+def publish_sensor_data(
+    spark: SparkSession, readings: DataFrame, deployments: DataFrame, folder: str, source: str = ""
+) -> str:
     """Trim, stack, write per-variable tables, deduplicate and publish.
 
     Returns the path of the published store under ``folder``.
@@ -40,40 +40,32 @@ def publish_sensor_data(spark: SparkSession, readings: DataFrame, deployments: D
     stacked_path = os.path.join(folder, "stacked")
     store_path = os.path.join(folder, "sensor_data")
     write_stacked(union_deployments(readings, deployments), stacked_path)
-    publish_sensor_table(ranked_sensor_rows(read_stacked(spark, stacked_path)), store_path)
+    publish_sensor_table(ranked_sensor_rows(read_stacked(spark, stacked_path)), store_path, source)
     return store_path
 
 
-_PUBLISHED: dict[tuple[str, str], str] = {}
-_LOCK = threading.Lock()
+def _store_folder(spark: SparkSession, tables_dir: str) -> str:
+    return lasting_folder(spark, "sensor-store", tables_dir.rstrip("/"))
 
 
 def rebuild_store(spark: SparkSession, tables_dir: str) -> str:
-    """Build and publish the sensor table of ``tables_dir`` into a new folder.
-
-    The new store becomes the one later questions about ``tables_dir`` read.
-    """
+    """Build the sensor table of ``tables_dir`` and publish it in place of the earlier one."""
     t = Tables(spark, tables_dir)
-    folder = fresh_folder(spark, "sensor-store")
-    path = publish_sensor_data(spark, t.logger_readings, t.deployments, folder)
-    with _LOCK:
-        _PUBLISHED[_key(spark, tables_dir)] = path
-    return path
-
-
-def _key(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
-    return (spark.sparkContext.applicationId, os.path.abspath(tables_dir))
+    source = tables_state(spark, tables_dir, "logger_readings", "deployments")
+    return publish_sensor_data(spark, t.logger_readings, t.deployments, _store_folder(spark, tables_dir), source)
 
 
 def published_store(spark: SparkSession, tables_dir: str) -> str:
-    """Path of the sensor store built from ``tables_dir`` in this application.
+    """Path of the sensor store published from ``tables_dir``.
 
-    The store is built once per application and folder; later questions read
-    the published table, as dashboards do.
+    It may have been published by another application. It is built first
+    when there is none, or when its tables changed since.
     """
-    with _LOCK:
-        path = _PUBLISHED.get(_key(spark, tables_dir))
-    return path if path is not None else rebuild_store(spark, tables_dir)
+    path = os.path.join(_store_folder(spark, tables_dir), "sensor_data")
+    last = versions.current(spark, path)
+    if last is not None and last.source == tables_state(spark, tables_dir, "logger_readings", "deployments"):
+        return path
+    return rebuild_store(spark, tables_dir)
 
 
 def sensor_data(spark: SparkSession, tables_dir: str) -> DataFrame:

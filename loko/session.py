@@ -7,6 +7,7 @@ executors, so written tables survive the loss of any executor.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -75,6 +76,19 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def lasting_folder(spark: SparkSession, name: str, *about: str) -> str:
+    """The folder of ``name`` for what ``about`` describes, such as a folder of tables.
+
+    Every application with the same ``spark.checkpoint.dir`` gets the same
+    folder, so one finds what another published.
+    """
+    # Spark gives each application a folder of its own below the named one.
+    own = checkpoint_root(spark)
+    shared = spark.conf.get("spark.checkpoint.dir", None) or os.path.dirname(own.rstrip("/"))
+    digest = hashlib.sha256("\n".join(about).encode()).hexdigest()[:16]
+    return os.path.join(shared, f"{name}-{digest}")
+
+
 def broadcast_row_limit(spark: SparkSession) -> int:
     """Largest row count a join side may have to be broadcast."""
     return int(spark.conf.get("loko.broadcast.maxRows", "200000"))

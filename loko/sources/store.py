@@ -5,19 +5,33 @@ filters on either skip whole folders, with a ``month`` level below them so
 that late data rewrites only the months it falls in. Rows keep their rank
 (``priority``, ``line_no``) so later merges can tell which row of a key
 wins. Inside each folder rows are sorted by time, which lets Parquet
-row-group statistics skip data for time filters too.
+row-group statistics skip data for time filters too. Every change is
+published in one step (``loko.sources.versions``).
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loko.functions.timefmt import from_utc_text, ntz_text, to_utc_text
-from loko.session import remember_written, replace_mode
 from loko.schema import RANKED_SENSOR_DATA, SENSOR_DATA, SENSOR_KEY, STORED_SENSOR_DATA
+from loko.session import remember_written, replace_mode
+from loko.sources import versions
+
+PARTITION_COLUMNS = ("variable", "site", "month")
 
-PARTITION_COLUMNS = ["variable", "site", "month"]
+#: Folder names cannot hold an empty text (it would read back as null).
+EMPTY_TEXT = "\u0003"
+
+#: Joins the folder columns into one key, with a mark for null.
+KEY_SEPARATOR = "\u0001"
+NO_VALUE = "\u0002"
+
+Partition = tuple["str | None", "str | None", "str | None"]
 
 
 def store_month(ts: Column) -> Column:
@@ -25,6 +39,34 @@ def store_month(ts: Column) -> Column:
     return F.when(ts.isNotNull(), F.format_string("%04d-%02d", F.year(ts), F.month(ts)))
 
 
+def to_folder_names(df: DataFrame) -> DataFrame:
+    """``df`` with empty sites in the form that folder names can hold."""
+    return df.withColumn("site", F.when(F.col("site") == "", F.lit(EMPTY_TEXT)).otherwise(F.col("site")))
+
+
+def from_folder_names(df: DataFrame) -> DataFrame:
+    """Undo ``to_folder_names``."""
+    return df.withColumn("site", F.when(F.col("site") == EMPTY_TEXT, F.lit("")).otherwise(F.col("site")))
+
+
+def partition_key(part: Partition) -> str:
+    """One text for a (variable, site, month) folder."""
+    return KEY_SEPARATOR.join(NO_VALUE if value is None else value for value in part)
+
+
+def _row_partition_key() -> Column:
+    return F.concat_ws(KEY_SEPARATOR, *[F.coalesce(F.col(c), F.lit(NO_VALUE)) for c in PARTITION_COLUMNS])
+
+
+def partition_filter(parts: list[Partition]) -> Column:
+    """Rows of the listed folders; Spark prunes the others before reading.
+
+    One flat membership test on the joined folder columns, so the filter's
+    depth does not grow with the number of folders.
+    """
+    return _row_partition_key().isin([partition_key(part) for part in parts])
+
+
 def _clustered(df: DataFrame) -> DataFrame:
     # Range partitioning on (variable, site, time) gives each task one or two
     # partition folders and a time-ordered run of rows, so a hot site is split
@@ -34,46 +76,60 @@ def _clustered(df: DataFrame) -> DataFrame:
     )
 
 
-def _ranked(df: DataFrame) -> DataFrame:
+def _stored_form(df: DataFrame) -> DataFrame:
     cols = [F.col(c) for c in SENSOR_KEY] + [F.col("value")]
     for name in ("priority", "line_no"):
         cols.append(F.col(name) if name in df.columns else F.lit(None).cast("int").alias(name))
     cols.append(store_month(F.col("date_time_hst")).alias("month"))
-    return df.select(*cols)
+    return _clustered(to_folder_names(df.select(*cols)))
 
 
-def publish_sensor_table(df: DataFrame, path: str) -> None:
-    """Write the sensor table to ``path``, replacing an earlier version this
-    process published there (any other existing folder is left alone and the
-    write fails)."""
-    (
-        _clustered(_ranked(df))
-        .write.mode(replace_mode(path))
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(path)
-    )
-    remember_written(path)
+def publish_sensor_table(df: DataFrame, path: str, source: str = "") -> None:
+    """Make ``df`` the sensor table at ``path``, in place of an earlier one.
+
+    ``source`` is kept with the table, to tell which input it was made from.
+    """
+    versions.replace_table(_stored_form(df), path, PARTITION_COLUMNS, source)
 
 
-def replace_partitions(df: DataFrame, path: str) -> None:
-    """Rewrite only the (variable, site, month) folders that ``df`` has rows for.
+def replace_partitions(df: DataFrame, path: str, parts: list[Partition]) -> None:
+    """Replace the listed (variable, site, month) folders by the rows of ``df``.
 
     Used by merges, whose rows for a folder include every row it held before
-    that is still current, so nothing is lost by the rewrite.
+    that is still current. ``df`` may read the table itself: its present rows
+    stay where they are.
     """
-    (
-        _clustered(_ranked(df))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(path)
-    )
+    spark = df.sparkSession
+    version = versions.write_version(_stored_form(df), path, PARTITION_COLUMNS)
+    last = versions.current(spark, path)
+    if last is None:
+        versions.commit(spark, path, version)
+        return
+    moved = last.moved | {partition_key(part): version for part in parts}
+    versions.commit(spark, path, last.base, moved, last.source)
+
+
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether a sensor table was published to ``path``."""
+    return versions.current(spark, path) is not None
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """Stored rows with their rank and month folder columns."""
-    return spark.read.schema(STORED_SENSOR_DATA).parquet(path)
+    last = versions.current(spark, path)
+    if last is None:
+        raise FileNotFoundError(f"no sensor table was published to {path}")
+    if not last.moved:
+        return from_folder_names(spark.read.schema(STORED_SENSOR_DATA).parquet(versions.version_folder(path, last.base)))
+    schema = T.StructType(STORED_SENSOR_DATA.fields + [T.StructField("version", T.StringType())])
+    folders = [versions.version_folder(path, v) for v in sorted({last.base, *last.moved.values()})]
+    rows = from_folder_names(spark.read.schema(schema).option("basePath", os.path.join(path, "rows")).parquet(*folders))
+    # Both tests use folder columns only, so replaced folders are not read.
+    newer = [KEY_SEPARATOR.join((version, key)) for key, version in last.moved.items()]
+    is_current = F.when(F.col("version") == last.base, ~_row_partition_key().isin(list(last.moved))).otherwise(
+        F.concat_ws(KEY_SEPARATOR, F.col("version"), _row_partition_key()).isin(newer)
+    )
+    return rows.where(is_current).drop("version")
 
 
 def read_ranked_store(spark: SparkSession, path: str) -> DataFrame:
@@ -106,17 +162,18 @@ CSV_COLUMNS = ["date_time_hst", "site", "site_specific", "variable", "value"]
 
 
 def write_clean_csv(df: DataFrame, path: str) -> None:
-    """Export as CSV with a header, ``NA`` for nulls and UTC times, replacing ``path``.
+    """Export any table of plain columns as CSV with a header, ``NA`` for nulls
+    and reading times as UTC text.
 
-    Values are written with Java's shortest round-trip form of a double, so
-    they read back to the same number.
+    Numbers are written in their shortest form that reads back to the same
+    value. A folder that this process wrote before is replaced; any other
+    existing folder is left alone and the export fails.
     """
     out = df.select(
-        to_utc_text(F.col("date_time_hst")).alias("date_time_hst"),
-        "site",
-        "site_specific",
-        "variable",
-        F.col("value").cast("string").alias("value"),
+        *[
+            (to_utc_text(F.col(f.name)) if isinstance(f.dataType, T.TimestampNTZType) else F.col(f.name).cast("string")).alias(f.name)
+            for f in df.schema.fields
+        ]
     )
     (
         out.write.mode(replace_mode(path))
@@ -129,20 +186,15 @@ def write_clean_csv(df: DataFrame, path: str) -> None:
     remember_written(path)
 
 
-def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export back into the typed sensor table (inverse of ``write_clean_csv``)."""
-    raw = (
-        spark.read.option("header", True)
-        .option("nullValue", "NA")
-        .schema("date_time_hst STRING, site STRING, site_specific STRING, variable STRING, value STRING")
-        .csv(path)
-    )
+def read_clean_csv(spark: SparkSession, path: str, schema: T.StructType = SENSOR_DATA) -> DataFrame:
+    """Read an export back into a table of ``schema`` (inverse of ``write_clean_csv``)."""
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    raw = spark.read.option("header", True).option("nullValue", "NA").schema(text).csv(path)
     return raw.select(
-        from_utc_text(F.col("date_time_hst")).alias("date_time_hst"),
-        "site",
-        "site_specific",
-        "variable",
-        F.col("value").cast("double").alias("value"),
+        *[
+            (from_utc_text(F.col(f.name)) if isinstance(f.dataType, T.TimestampNTZType) else F.col(f.name).cast(f.dataType)).alias(f.name)
+            for f in schema.fields
+        ]
     )
 
 

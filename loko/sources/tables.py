@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loko import schema
 
@@ -23,6 +24,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
+def tables_state(spark: SparkSession, folder: str, *names: str) -> str:
+    """A text that changes when a file of the named tables does.
+
+    Spark lists the files with their sizes and times; their content is not read.
+    """
+    paths = [os.path.join(folder, f"{name}.parquet") for name in names]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    row = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{row[0]}:{row[1]}"
+
+
 class Tables:
     """Lazy access to the tables of one folder: ``Tables(spark, d).deployments``."""
 
