@@ -227,7 +227,7 @@ def series_percentiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def active_days_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate number of days with readings per pond and variable."""
+    """Number of days with readings per pond and variable."""
     return stats.active_days_approx(sensor_data(spark, tables_dir))
 
 
