@@ -179,7 +179,7 @@ def late_arrivals_report(files: DataFrame, deployments: DataFrame, late_days: fl
         F.max("end_ts").alias("_end")
     )
     with_id = files.select("file_id", "received_at", deployment_id(F.col("file_name")).alias("deployment_id"))
-    joined = with_id.join(small_side(ended, persist=True), F.col("deployment_id") == F.col("_id"))
+    joined = with_id.join(small_side(ended, derived=True), F.col("deployment_id") == F.col("_id"))
     ended_micros = wall_micros(F.col("_end")) + F.lit(HST_OFFSET_SECONDS * 1_000_000)
     lag_days = (F.unix_micros(F.col("received_at")) - ended_micros).cast("double") / F.lit(86400.0 * 1_000_000)
     return joined.select("file_id", "deployment_id", lag_days.alias("lag_days"), (lag_days > F.lit(late_days)).alias("late"))

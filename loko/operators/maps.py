@@ -77,5 +77,5 @@ def point_latest_reading(points: DataFrame, sensors: DataFrame, readings: DataFr
         F.col("site").alias("_site"), F.col("site_specific").alias("_loc")
     ).agg(F.max("date_time_hst").alias("at"), F.max_by("value", "date_time_hst").alias("value"))
     cond = (F.col("site") == F.col("_site")) & (F.col("site_specific") == F.col("_loc"))
-    joined = chosen.join(small_side(latest, persist=True), cond, "left")
+    joined = chosen.join(small_side(latest, derived=True), cond, "left")
     return joined.select("point_id", "site_specific", "at", "value")

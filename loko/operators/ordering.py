@@ -28,5 +28,5 @@ def with_positions(df: DataFrame, order: list[Column], bucket: Column, name: str
     offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     within = Window.partitionBy("_bucket").orderBy(*order)
     numbered = tagged.withColumn("_rn", F.row_number().over(within))
-    joined = numbered.join(small_side(offsets, persist=True), "_bucket")
+    joined = numbered.join(small_side(offsets, derived=True), "_bucket")
     return joined.withColumn(name, (F.col("_offset") + F.col("_rn")).cast("long")).drop("_bucket", "_offset", "_rn")

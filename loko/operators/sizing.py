@@ -11,26 +11,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loko.session import broadcast_row_limit
+from loko.session import broadcast_row_limit, written
 
 
 def small_side(
-    df: DataFrame, limit: int | None = None, persist: bool = False, rows_at_most: int | None = None
+    df: DataFrame, limit: int | None = None, derived: bool = False, rows_at_most: int | None = None
 ) -> DataFrame:
     """``broadcast(df)`` when ``df`` has at most ``limit`` rows, else ``df``.
 
     ``rows_at_most`` is a known upper bound on the rows of ``df`` (say, one
     row per file of a table already counted); when given, ``df`` itself is
     not counted, so a side derived from large data is not computed twice.
-    ``persist`` keeps a derived side in memory so counting it does not make
-    the join compute it a second time.
+    A ``derived`` side is written to the shared work folder first, so counting
+    it does not make the join compute it a second time.
     """
     if limit is None:
         limit = broadcast_row_limit(df.sparkSession)
     if rows_at_most is not None:
         return F.broadcast(df) if rows_at_most <= limit else df
-    if persist:
-        df = df.persist()
+    if derived:
+        df = written(df, "join-side")
     # Counting stops early: only whether the limit is passed matters.
     rows = df.limit(limit + 1).count()
     return F.broadcast(df) if rows <= limit else df

@@ -8,6 +8,8 @@ per key: the row of the earliest-stacked deployment, then the earliest line.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -106,19 +108,32 @@ def stack_rank(priority: Column, line_no: Column) -> Column:
     return priority.cast("long") * F.lit(4294967296) + (line_no.cast("long") + F.lit(2147483648))
 
 
+def stack_order(priority: Column, line_no: Column, value: Column) -> Column:
+    """One number that orders rows by ``stack_rank``, then by a hash of the value.
+
+    Two uploads of one deployment can hold different values on the same line;
+    the hash makes the choice between them the same in every run. A decimal has a
+    fixed width too.
+    """
+    room = 10**18
+    rank = stack_rank(priority, line_no).cast("decimal(19,0)")
+    return rank * F.lit(Decimal(room)) + F.pmod(F.xxhash64(value), F.lit(room)).cast("decimal(18,0)")
+
+
 def dedupe_first(stacked: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per key (time, site, location, variable), nulls equal.
 
-    The row with the lowest priority, then the lowest line number, wins; the
-    result keeps that row's value, priority and line number. Grouping
+    The row with the lowest priority, then the lowest line number, wins (see
+    ``stack_order`` for ties); the result keeps that row's value, priority and line number. Grouping
     aggregates partially before the shuffle, so repeated rows of a hot key
     collapse on the map side instead of meeting in one task. ``keep`` names
     extra columns to carry from the winning row.
     """
     keep = keep or []
     rank = stack_rank(F.col("priority"), F.col("line_no"))
-    aggs = [F.min(rank).alias("_rank"), F.min_by(F.col("value"), rank).alias("value")]
-    aggs += [F.min_by(F.col(c), rank).alias(c) for c in keep]
+    order = stack_order(F.col("priority"), F.col("line_no"), F.col("value"))
+    aggs = [F.min(rank).alias("_rank"), F.min_by(F.col("value"), order).alias("value")]
+    aggs += [F.min_by(F.col(c), order).alias(c) for c in keep]
     out = stacked.groupBy(*SENSOR_KEY).agg(*aggs)
     return out.select(
         *SENSOR_KEY,

@@ -35,13 +35,14 @@ def percent_missing(stacked: DataFrame) -> DataFrame:
     return out.withColumn("pct_missing", _share(F.col("n_missing"), F.col("n")))
 
 
-def time_extent(df: DataFrame) -> DataFrame:
-    """First and last time, span in seconds and row count of every series."""
-    out = df.groupBy(*SERIES_KEY).agg(
+def time_extent(df: DataFrame, keys: Sequence[str] = tuple(SERIES_KEY)) -> DataFrame:
+    """First and last time, span in seconds and row count per ``keys``: of every
+    series, or without keys of the whole table (always one row)."""
+    out = df.groupBy(*keys).agg(
         F.min("date_time_hst").alias("first"), F.max("date_time_hst").alias("last"), _count().alias("n")
     )
     return out.select(
-        *SERIES_KEY, "first", "last", seconds_between(F.col("first"), F.col("last")).alias("span_seconds"), "n"
+        *keys, "first", "last", seconds_between(F.col("first"), F.col("last")).alias("span_seconds"), "n"
     )
 
 
@@ -96,7 +97,7 @@ def extreme_reading(df: DataFrame) -> DataFrame:
     before shuffling, so no series is ever gathered in one task.
     """
     peaks = df.groupBy(*SERIES_KEY).agg(F.max("value").alias("max_value"))
-    hits = join_null_safe(df, small_side(peaks, persist=True), SERIES_KEY).where(
+    hits = join_null_safe(df, small_side(peaks, derived=True), SERIES_KEY).where(
         F.col("value") == F.col("max_value")
     )
     return hits.groupBy(*SERIES_KEY).agg(F.max("max_value").alias("max_value"), F.min("date_time_hst").alias("at"))

@@ -184,7 +184,8 @@ def rebuild_sensor_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     measure = t.export_files.where(F.col("folder").isin(*ingest.MEASURE_FOLDERS))
     exports.require_supported(measure)
     replace_table(ingest.unresolved_files(measure, t.export_lines, t.name_tags), os.path.join(work, "unresolved_files"))
-    from_exports = union_deployments(ingest.readings_from_exports(measure, t.export_lines, t.name_tags), t.deployments)
+    listed = ingest.listed_files(measure, t.deployments)
+    from_exports = union_deployments(ingest.readings_from_exports(listed, t.export_lines, t.name_tags), t.deployments)
     stacked = union_deployments(t.logger_readings, t.deployments).unionByName(from_exports)
     stacked_path = os.path.join(work, "stacked")
     write_stacked(stacked, stacked_path)

@@ -23,6 +23,7 @@ from loko.sources.exports import (
     MEASURE_FOLDERS,
     cell_at,
     data_lines,
+    deployment_id,
     header_facts,
     require_supported,
 )
@@ -295,6 +296,12 @@ def detect_clock(lines: DataFrame, resolved_files: DataFrame) -> DataFrame:
     return out.select("file_id", F.coalesce(F.col("_twelve"), F.lit(False)).alias("twelve_hour"))
 
 
+def listed_files(files: DataFrame, deployments: DataFrame) -> DataFrame:
+    """Files of deployments with an included entry; only their lines can reach the stacked table."""
+    listed = deployments.where("include").select(F.col("deployment_id").alias("_listed"))
+    return files.join(listed, deployment_id(F.col("file_name")) == F.col("_listed"), "left_semi")
+
+
 def readings_from_exports(files: DataFrame, lines: DataFrame, name_tags: DataFrame) -> DataFrame:
     """Parsed readings of every resolved measure file, in ``logger_readings`` columns."""
     parsed = parsed_lines(files, lines, name_tags)
@@ -313,7 +320,8 @@ def ingest_variable_exports(
     """
     in_folder = files.where(F.col("folder") == F.lit(folder))
     require_supported(in_folder)
-    return union_deployments(readings_from_exports(in_folder, lines, name_tags), deployments)
+    listed = listed_files(in_folder, deployments)
+    return union_deployments(readings_from_exports(listed, lines, name_tags), deployments)
 
 
 def unresolved_files(files: DataFrame, lines: DataFrame, name_tags: DataFrame) -> DataFrame:

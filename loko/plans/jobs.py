@@ -106,6 +106,11 @@ def time_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.time_extent(sensor_data(spark, tables_dir))
 
 
+def overall_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last reading time of the whole table, the bounds of a time picker."""
+    return stats.time_extent(sensor_data(spark, tables_dir), keys=())
+
+
 def period_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count and mean of one series over one month (closed bounds)."""
     s = sensor_data(spark, tables_dir)
