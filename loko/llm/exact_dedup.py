@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loko.llm.tables import keep_rows, lower_ascii, written
+from loko.llm.tables import keep_rows, lower_ascii
+from loko.session import written
 
 #: Share of all rows from which on a text counts as frequent. There are at
 #: most ``1 / FREQUENT`` such texts, which bounds what is broadcast.

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loko.llm.components import component_roots, local_roots
-from loko.llm.tables import keep_rows, written
+from loko.llm.tables import keep_rows
+from loko.session import written
 
 #: Most fingerprints in a tile, on average of its hash parts.
 TILE = 16384

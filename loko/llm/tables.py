@@ -1,26 +1,13 @@
-"""Helpers for written intermediate tables and for acting on decisions."""
+"""Helpers for texts, samples and acting on decisions."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loko.session import fresh_folder
-
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared work folder and read back.
-
-    Later steps read the files, so the work is not repeated and a lost
-    executor costs no more than its running tasks.
-    """
-    folder = fresh_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z, and no other letters, in lower case."""
     # Without multi-byte characters lower() changes A-Z only, and is faster.
