@@ -156,6 +156,19 @@ def near_links(fingerprints: DataFrame, radius: int, tile: int = TILE) -> DataFr
     )
 
 
+def _fingerprint_roots(docs: DataFrame, shingle: int, radius: int, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """``doc_id`` and ``fingerprint`` of every row; and per fingerprint its smallest id, ``first``, and its component's ``root``."""
+    prints = written(
+        docs.select(F.col(id_col).alias("doc_id"), simhash(F.col(text_col), shingle).alias("fingerprint")), "simhash"
+    )
+    classes = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "fingerprints")
+    roots = component_roots(near_links(classes.select("fingerprint"), radius))
+    linked = classes.join(roots, classes["fingerprint"] == roots["node"], "left").select(
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
+    )
+    return prints, linked
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle: int = 3, radius: int = 2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -167,14 +180,7 @@ def near_duplicate_groups(
     ids are returned but give no component its id. Other columns are ignored;
     an empty table gives an empty result.
     """
-    prints = written(
-        docs.select(F.col(id_col).alias("doc_id"), simhash(F.col(text_col), shingle).alias("fingerprint")), "simhash"
-    )
-    classes = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "fingerprints")
-    roots = component_roots(near_links(classes.select("fingerprint"), radius))
-    linked = classes.join(roots, classes["fingerprint"] == roots["node"], "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
-    )
+    prints, linked = _fingerprint_roots(docs, shingle, radius, id_col, text_col)
     smallest = linked.groupBy("root").agg(F.min("first").alias("component_id"))
     named = linked.join(smallest, "root").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select(
@@ -187,8 +193,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates, the one of the smallest id.
 
-    A group whose rows all lack an id keeps one row.
+    A group whose rows all lack an id keeps one row. Ids need not be unique:
+    rows are matched by id and fingerprint, which belongs to one group only.
     """
-    groups = near_duplicate_groups(docs, shingle, radius, id_col, text_col)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return keep_rows(docs, first, {"doc_id": F.col(id_col)})
+    _, linked = _fingerprint_roots(docs, shingle, radius, id_col, text_col)
+    by_id = F.struct(F.col("first").isNull(), "first", "fingerprint")
+    first = linked.groupBy("root").agg(F.min_by(F.struct("first", "fingerprint"), by_id).alias("kept"))
+    return keep_rows(
+        docs, first.select("kept.*"), {"first": F.col(id_col), "fingerprint": simhash(F.col(text_col), shingle)}
+    )

@@ -89,6 +89,14 @@ def test_near_duplicate_groups(docs):
     assert simhash.drop_near_duplicates(docs).count() == len(set(root))
 
 
+def test_different_texts_stay_without_ids_of_their_own(spark):
+    texts = [" ".join(WORDS[i : i + 6]) for i in range(5)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (6, texts[3]), (7, texts[4])]
+    left = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (7, texts[4])]
+    assert sorted(map(str, map(tuple, left))) == sorted(map(str, want))
+
+
 def test_tiles_find_every_component():
     rng = np.random.default_rng(1)
     base = rng.integers(0, 1 << 62, 60, dtype=np.uint64)
