@@ -2,7 +2,8 @@
 
 Byte-level tokenizers cut a text into short pieces and encode each piece on
 its own. Corpora repeat their pieces, so each worker remembers the ids of the
-pieces it has met; the library encodes the rest.
+pieces it has met; the library encodes the rest, and every text that holds one
+of the file's added tokens, such as an end marker.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 
+import numpy as np
 import regex
 from tokenizers import Tokenizer
 
@@ -78,13 +80,16 @@ class WordIds(dict):
 
 
 class TextEncoder:
-    """Encodes whole texts to little-endian 32-bit ids, without special tokens."""
+    """Encodes whole texts to little-endian 32-bit ids, with no special tokens but those in the text."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.words = WordIds(self.tokenizer)
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def encode(self, text: str) -> bytes:
+        if any(content in text for content in self.added):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if len(self.words) + len(self.words.others) > REMEMBERED:
             self.words.forget()
         if WIDE_SPACE.search(text):

@@ -134,13 +134,12 @@ def test_mix_meets_targets_and_repeats(docs):
     assert sorted(map(str, got)) == sorted(map(str, mixing.mix_sources(docs.repartition(7), [3, 1, 2], 1.5).collect()))
 
 
-ODD = ["", " ", "  ", "a  b", "a \n b", "x\n ", "don't we'll", "½ cup²", "<|endoftext|> x", "日本 語", "\t x \x1c y", " lead", "tail  ", "it 's"]
+ODD = ["", " ", "  ", "a  b", "a \n b", "x\n ", "don't we'll", "½ cup²", "<|endoftext|> x", "a <|endoftext|> x", "a<|endoftext|><|endoftext|>", "<|endoftext", "日本 語", "\t x \x1c y", " lead", "tail  ", "it 's"]
 
 
 def test_encoder_equals_the_library():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain, ours = Tokenizer.from_file(path), TextEncoder(read_definition(path))
-    plain.encode_special_tokens = True
     for text in ODD + [r[1] or "" for r in rows()]:
         assert np.frombuffer(ours.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
