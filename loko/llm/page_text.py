@@ -46,6 +46,9 @@ BESIDE_NAME = re.compile(
     re.IGNORECASE,
 )
 MARKED = frozenset(("article", "main"))
+#: How an element stands to the main text: part of it, beside it by name, beside it by its kind.
+WITHIN, NAMED, BESIDE_ALL = range(3)
+NO_WRAPPER = (0, 0)
 #: Elements that a page may leave unclosed; the next of their kind ends them.
 LOOSE = frozenset("p li dt dd".split())
 #: Elements that can be a region of their own when no article is marked.
@@ -54,10 +57,16 @@ REGIONS = frozenset("body div section td table ul ol dl blockquote header".split
 
 @dataclass
 class Line:
-    """A block: its text, the part of it that counts, and its tags."""
+    """A block: its text, the part of it that counts, and its tags.
+
+    ``marked`` is the innermost article or main element around it, ``wrapper``
+    the innermost element around that article whose name puts it beside the
+    main text: how many such elements enclose it, and its number.
+    """
 
     region: int
-    marked: bool
+    marked: str
+    wrapper: tuple[int, int]
     parts: list[str] = field(default_factory=list)
     counted: int = 0
     tags: int = 0
@@ -69,38 +78,44 @@ class PageLines(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        #: Open elements that matter: tag, region, whether marked, whether beside the main text.
-        self.open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
-        self.regions, self.links = 1, 0
+        #: Open elements that matter: tag, region, mark, standing to the main text, wrapper.
+        self.open: list[tuple[str, int, str, int, tuple[int, int]]] = [("", 0, "", WITHIN, NO_WRAPPER)]
+        self.regions, self.links, self.wrappers = 1, 0, 0
         self._new_line()
 
     def _new_line(self) -> None:
-        _, region, marked, _ = self.open[-1]
+        _, region, marked, beside, wrapper = self.open[-1]
+        if beside:
+            wrapper = NO_WRAPPER  # text may still follow on this line after the wrapper
         if self.lines and not self.lines[-1].parts:
             # A line without text passes its tags on.
-            self.lines[-1].region, self.lines[-1].marked = region, marked
+            last = self.lines[-1]
+            last.region, last.marked, last.wrapper = region, marked, wrapper
         else:
-            self.lines.append(Line(region, marked))
+            self.lines.append(Line(region, marked, wrapper))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS and self.open[-1][0] in LOOSE and (tag not in ("ul", "ol") or self.open[-1][0] == "p"):
             self.open.pop()
-        _, region, marked, beside = self.open[-1]
+        _, region, marked, beside, wrapper = self.open[-1]
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         hidden = any(k == "hidden" for k, _ in attrs)
-        aside = beside or tag in BESIDE or (tag == "header" and not marked) or hidden
-        if not aside and names and tag not in ("html", "body") and tag not in MARKED:
-            aside = bool(BESIDE_NAME.search(names))
-        if tag in MARKED and not beside:
-            marked = True
+        if tag in MARKED and beside != BESIDE_ALL:
+            # Layouts name wrappers of the article after what else they hold.
+            marked, beside = tag, WITHIN
+        if tag in BESIDE or (tag == "header" and not marked) or hidden:
+            beside = BESIDE_ALL
+        elif beside != BESIDE_ALL and names and tag not in ("html", "body") and tag not in MARKED and BESIDE_NAME.search(names):
+            self.wrappers += 1
+            beside, wrapper = NAMED, (wrapper[0] + 1, self.wrappers)
         if tag in REGIONS and not marked or tag in MARKED:
             self.regions += 1
             region = self.regions
-        if tag not in VOID and (tag in BLOCKS or aside):
-            self.open.append((tag, region, marked, aside))
+        if tag not in VOID and (tag in BLOCKS or beside):
+            self.open.append((tag, region, marked, beside, wrapper))
         if tag in BLOCKS:
             self._new_line()
-        elif tag in GAPS and not aside:
+        elif tag in GAPS and not beside:
             self.lines[-1].parts.append(" ")
         self.links += tag == "a"
         self.lines[-1].tags += 1
@@ -134,6 +149,25 @@ def smoothed(ratios: np.ndarray, width: float = SMOOTHING) -> np.ndarray:
     return np.convolve(ratios, weights)[reach:-reach] / inside
 
 
+def article_wrapper(lines: list[Line]) -> tuple[int, int]:
+    """The wrapper around the page's article; ``NO_WRAPPER`` if the main text lies in none.
+
+    Comments and teasers are often articles in a wrapper too. So an article
+    outside all wrappers comes first, then the longest of those in the fewest
+    wrappers, if it is longer than the text outside.
+    """
+    outside = [line for line in lines if line.wrapper == NO_WRAPPER and line.counted]
+    inside: dict[tuple[tuple[int, int], int], int] = {}
+    for line in lines:
+        if line.wrapper != NO_WRAPPER:
+            inside[line.wrapper, line.region] = inside.get((line.wrapper, line.region), 0) + line.counted
+    if not inside or any(line.marked == "article" for line in outside):
+        return NO_WRAPPER
+    (wrapper, _), size = max(inside.items(), key=lambda item: (-item[0][0][0], item[1]))
+    main = [line for line in outside if line.marked] or outside
+    return wrapper if size > sum(line.counted for line in main) else NO_WRAPPER
+
+
 def main_text(html: str) -> str:
     """Blocks of the page's main text, one per line; empty if there is none."""
     cut = html.rfind("<")
@@ -143,6 +177,9 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     texts = [" ".join("".join(line.parts).split()) for line in page.lines]
+    # White space alone is no text to weigh.
+    wrapper = article_wrapper([line for line, text in zip(page.lines, texts) if text])
+    texts = [text if line.wrapper in (NO_WRAPPER, wrapper) else "" for line, text in zip(page.lines, texts)]
     lines = [(line, text) for line, text in zip(page.lines, texts) if text or line.tags]
     if any(line.marked and text for line, text in lines):
         # Where a page marks its article, other text counts like a menu's.
@@ -154,7 +191,7 @@ def main_text(html: str) -> str:
     region = np.unique([line.region for line, _ in lines], return_inverse=True)[1]
     best = np.zeros(region.max() + 1)
     # Outside a marked article, links alone do not make a region.
-    own = np.array([bool(text) and (line.marked or line.counted > 0) for line, text in lines])
+    own = np.array([bool(text and (line.marked or line.counted)) for line, text in lines])
     np.maximum.at(best, region[own], ratios[own])
     chosen = best >= THRESHOLD * best.max()
     return "\n".join(text for (_, text), r in zip(lines, region) if text and chosen[r] and best[r] > 0)

@@ -96,6 +96,18 @@ def test_main_text():
     assert [main_text(x) for x in ("", "plain", "<p>open <b", "<nav>Menu</nav>")] == ["", "plain", "open", ""]
 
 
+def test_article_in_a_wrapper_named_after_its_sidebar():
+    wrapped = '<div class="content has-sidebar"><p>Latest</p>{}<div class="widget"><p>Tags and dates</p></div>{}</div>'
+    article = "<article><h1>Tides &amp;  birds</h1><p>The tide went   out,<br>and the <b>birds</b> came.<p>Short.</p></article>"
+    comments = '<div id="comments"><article><p>' + "I liked this article very much indeed. " * 9 + "</p></article></div>"
+    assert main_text(wrapped.format(article, "")) == ARTICLE
+    assert main_text(wrapped.format(article, comments)) == ARTICLE
+    assert main_text(f"<main>{wrapped.format(article, comments)}</main>") == ARTICLE
+    assert main_text(article + comments) == ARTICLE
+    assert main_text(f"<aside>{article}</aside>") == ""
+    assert main_text(PAGE.format(open='<div class="has-sidebar"><main>', close="</main></div>")) == ARTICLE
+
+
 def test_page_column(spark):
     got = spark.createDataFrame([(None,), ("<p>a</p><p>b</p>" * 2000,)], "html string").select(page_text(F.col("html"))).collect()
     assert [r[0] for r in got] == ["", "\n".join(["a", "b"] * 2000)]
