@@ -53,6 +53,8 @@ NO_WRAPPER = (0, 0)
 LOOSE = frozenset("p li dt dd".split())
 #: Elements that can be a region of their own when no article is marked.
 REGIONS = frozenset("body div section td table ul ol dl blockquote header".split())
+#: Regions that belong to the text around them: their short cells and items say little about them.
+PARTS = frozenset("table ul ol dl blockquote".split())
 
 
 @dataclass
@@ -69,6 +71,7 @@ class Line:
     wrapper: tuple[int, int]
     parts: list[str] = field(default_factory=list)
     counted: int = 0
+    linked: int = 0
     tags: int = 0
 
 
@@ -80,7 +83,9 @@ class PageLines(HTMLParser):
         self.lines: list[Line] = []
         #: Open elements that matter: tag, region, mark, standing to the main text, wrapper.
         self.open: list[tuple[str, int, str, int, tuple[int, int]]] = [("", 0, "", WITHIN, NO_WRAPPER)]
-        self.regions, self.links, self.wrappers = 1, 0, 0
+        #: Of every region, the one that encloses it and whether it is a part of that.
+        self.regions: list[tuple[int, bool]] = [(0, False)]
+        self.links, self.wrappers = 0, 0
         self._new_line()
 
     def _new_line(self) -> None:
@@ -109,8 +114,8 @@ class PageLines(HTMLParser):
             self.wrappers += 1
             beside, wrapper = NAMED, (wrapper[0] + 1, self.wrappers)
         if tag in REGIONS and not marked or tag in MARKED:
-            self.regions += 1
-            region = self.regions
+            self.regions.append((region, tag in PARTS))
+            region = len(self.regions) - 1
         if tag not in VOID and (tag in BLOCKS or beside):
             self.open.append((tag, region, marked, beside, wrapper))
         if tag in BLOCKS:
@@ -137,7 +142,9 @@ class PageLines(HTMLParser):
             return
         line = self.lines[-1]
         line.parts.append(data)
-        if not self.links:
+        if self.links:
+            line.linked += len("".join(data.split()))
+        else:
             line.counted += len(data) - data.count(" ")
 
 
@@ -149,6 +156,23 @@ def smoothed(ratios: np.ndarray, width: float = SMOOTHING) -> np.ndarray:
     return np.convolve(ratios, weights)[reach:-reach] / inside
 
 
+def with_parts(chosen: np.ndarray, regions: list[tuple[int, bool]], lines: list[tuple[Line, str]]) -> np.ndarray:
+    """The chosen regions with the tables, lists and quotations that they enclose.
+
+    Those that are mostly links, as menus are, must be chosen for themselves.
+    Regions without text of their own only pass on what holds around them.
+    """
+    chosen, size, linked = chosen.copy(), np.zeros(len(regions), np.int64), np.zeros(len(regions), np.int64)
+    for line, text in lines:
+        if text:
+            size[line.region] += len(text) - text.count(" ")
+            linked[line.region] += line.linked
+    for i, (around, part) in enumerate(regions):  # the enclosing region comes first
+        if size[i] == 0 or part and 2 * linked[i] <= size[i]:
+            chosen[i] |= chosen[around]
+    return chosen
+
+
 def article_wrapper(lines: list[Line]) -> tuple[int, int]:
     """The wrapper around the page's article; ``NO_WRAPPER`` if the main text lies in none.
 
@@ -188,12 +212,12 @@ def main_text(html: str) -> str:
         return ""
     counted = np.array([line.counted if text else 0 for line, text in lines], float)
     ratios = smoothed(np.log1p(counted / np.array([max(1, line.tags) for line, _ in lines])))
-    region = np.unique([line.region for line, _ in lines], return_inverse=True)[1]
-    best = np.zeros(region.max() + 1)
+    region = np.array([line.region for line, _ in lines])
+    best = np.zeros(len(page.regions))
     # Outside a marked article, links alone do not make a region.
     own = np.array([bool(text and (line.marked or line.counted)) for line, text in lines])
     np.maximum.at(best, region[own], ratios[own])
-    chosen = best >= THRESHOLD * best.max()
+    chosen = with_parts(best >= THRESHOLD * best.max(), page.regions, lines)
     return "\n".join(text for (_, text), r in zip(lines, region) if text and chosen[r] and best[r] > 0)
 
 

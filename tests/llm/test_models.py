@@ -108,6 +108,15 @@ def test_article_in_a_wrapper_named_after_its_sidebar():
     assert main_text(PAGE.format(open='<div class="has-sidebar"><main>', close="</main></div>")) == ARTICLE
 
 
+def test_unmarked_article_keeps_its_table():
+    long = "<p>" + "The tide went out and the birds came. " * 24 + "</p>"
+    table = "<table>" + "<tr><td>12:00</td><td>1.5 m</td><td>north</td><td>birds</td></tr>" * 8 + "</table>"
+    menu = "<ul>" + "<li><a href=x>Another page</a></li>" * 8 + "</ul>"
+    for part in (table, f'<div class="scroll">{table}</div>'):
+        got = main_text(f"<body><div>{long * 6}{part}{long * 6}{menu}</div></body>").split("\n")
+        assert len(got) == 20 and got[6:14] == ["12:00 1.5 m north birds"] * 8
+
+
 def test_page_column(spark):
     got = spark.createDataFrame([(None,), ("<p>a</p><p>b</p>" * 2000,)], "html string").select(page_text(F.col("html"))).collect()
     assert [r[0] for r in got] == ["", "\n".join(["a", "b"] * 2000)]
