@@ -21,8 +21,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Ids are dealt into so many parts per source and length, so that even a
 #: length that a third of all documents share is ranked in small groups.
 PARTS = 256
-#: Words of remaining budget that the dynamic programme covers.
+#: Words of remaining budget that the dynamic programme covers; more where documents are longer.
 KNAPSACK_WORDS = 1 << 15
+#: Steps of the dynamic programme at most. Beyond so many words a step is several words.
+KNAPSACK_STEPS = 1 << 18
 
 
 def word_count(text: Column) -> Column:
@@ -58,55 +60,77 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, most: f
     )
 
 
-def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each length to take so their words fit ``budget``.
-
-    The result never exceeds the budget and misses it by less than the
-    dynamic programme could have filled.
-    """
-    total = int((sizes * counts).sum())
-    if budget <= 0 or total == 0:
-        return np.zeros(len(sizes), dtype=np.int64)
-    if budget >= total:
-        return counts.copy()
-    take = np.floor(counts * (budget / total)).astype(np.int64)
-    left = budget - int((sizes * take).sum())
-    order = np.argsort(-sizes, kind="stable")
-    for i in order:  # large lengths first, down to what the programme covers
-        if left <= KNAPSACK_WORDS:
-            break
-        if sizes[i]:
-            more = min(int(counts[i] - take[i]), (left - KNAPSACK_WORDS // 2) // int(sizes[i]))
-            take[i] += max(0, more)
-            left -= max(0, more) * int(sizes[i])
-    width = min(left, KNAPSACK_WORDS)
+def knapsack(sizes: np.ndarray, counts: np.ndarray, width: int, order: np.ndarray) -> np.ndarray:
+    """How many documents of each length to take for the largest sum up to ``width``."""
     # Bit s of `reached` says that some choice of documents has s words;
-    # `added` remembers the length that first reached s.
+    # `added` remembers the length that first reached s, `times` how many
+    # documents of it were added at once. Copies are added in powers of two.
+    take = np.zeros(len(sizes), dtype=np.int64)
     reached, mask = 1, (1 << (width + 1)) - 1
-    added = np.full(width + 1, -1, dtype=np.int64)
-    for i in order[::-1]:
-        size, copies = int(sizes[i]), int(counts[i] - take[i])
-        if size == 0 or size > width:
-            continue
-        front = reached
-        while copies > 0 and front:
-            front = (front << size) & mask & ~reached
+    added, times = np.full(width + 1, -1, dtype=np.int64), np.zeros(width + 1, dtype=np.int64)
+    for i in order:
+        size = int(sizes[i])
+        copies, together = min(int(counts[i]), width // size) if size else 0, 1
+        while copies > 0:
+            together = min(together, copies)
+            front = (reached << size * together) & mask & ~reached
             if front:
                 bits = np.unpackbits(
                     np.frombuffer(front.to_bytes(width // 8 + 1, "little"), dtype=np.uint8), bitorder="little"
                 )
-                added[np.flatnonzero(bits)] = i
+                at = np.flatnonzero(bits)
+                added[at], times[at] = i, together
                 reached |= front
-            copies -= 1
+            copies -= together
+            together *= 2
         if reached >> width & 1:
             break
     at = reached.bit_length() - 1
     while at > 0:
-        take[added[at]] += 1
-        at -= int(sizes[added[at]])
+        take[added[at]] += times[at]
+        at -= int(sizes[added[at]] * times[at])
     return take
 
 
+def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+    """How many documents of each length to take so their words fit ``budget``.
+
+    The result never exceeds the budget, and no document that is left would
+    still fit, so the budget is missed by less than the longest document.
+    """
+    total = int((sizes * counts).sum())
+    if budget <= 0 or total == 0:
+        return np.zeros(len(sizes), dtype=np.int64)
+    if budget >= total:
+        return counts.copy()
+    # Room for two of the longest documents is left to the exact fit.
+    share = np.where(sizes > 0, max(0, budget - 2 * int(sizes.max())), budget) / total
+    take = np.floor(counts * share).astype(np.int64)
+    order = np.argsort(-sizes, kind="stable")
+    while True:
+        left = budget - int((sizes * take).sum())
+        free = np.where((sizes > 0) & (sizes <= left), counts - take, 0)
+        if not free.any():
+            return take
+        longest = int(sizes[free > 0].max())
+        width = max(KNAPSACK_WORDS, 2 * longest)
+        for i in order:  # large lengths first, down to what the programme covers
+            if left <= width:
+                break
+            if free[i]:
+                more = max(0, min(int(free[i]), (left - width // 2) // int(sizes[i])))
+                take[i] += more
+                free[i] -= more
+                left -= more * int(sizes[i])
+        step = -(-width // KNAPSACK_STEPS)
+        if step > 1:  # short documents fill what rounding leaves, in the next turn
+            free[sizes < 256 * step] = 0
+        more = knapsack(-(-sizes // step), free, left // step, order[::-1])
+        if not more.any() and free.any():
+            more[np.flatnonzero((free > 0) & (sizes <= left))[:1]] = 1
+        take += more
+
+
 def _fit_source(lengths: pd.DataFrame) -> pd.DataFrame:
     size, count = lengths["size"].to_numpy(np.int64), lengths["documents"].to_numpy(np.int64)
     target, total = float(lengths["target"].iloc[0]), int((size * count).sum())

@@ -121,6 +121,16 @@ def test_budget_is_met_closely(budget):
     assert 0 <= min(budget, int((sizes * counts).sum())) - int((take * sizes).sum()) < 50
 
 
+@pytest.mark.parametrize("length", [33_000, 400_000, 30_000_000])
+def test_few_long_documents_fill_the_budget(length):
+    sizes, counts = np.array([length, length + 1, length + 2]), np.ones(3, np.int64)
+    for share in (1.2, 1.49, 2.5):
+        taken = int((mixing.fit_budget(sizes, counts, int(share * length)) * sizes).sum())
+        assert taken // length == int(share) and taken <= share * length
+    sizes, counts = np.append(sizes, [1, 700]), np.array([1, 1, 1, 700, 2000])
+    assert (mixing.fit_budget(sizes, counts, 2 * length + 5000) * sizes).sum() == 2 * length + 5000
+
+
 def test_mix_meets_targets_and_repeats(docs):
     mix = mixing.mix_sources(docs, [3, 1, 2], 1.5)
     got = mix.collect()
