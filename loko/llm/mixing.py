@@ -2,10 +2,11 @@
 
 Every source gets a target number of words. Whole copies of the source fill
 most of it; the rest is a subset-sum problem over its documents, solved on
-counts of documents by exact length: a proportional share of every length
-first, so the choice looks like the source, then bounded-knapsack dynamic
-programming for what is left. Which documents of a length are taken follows
-from a seeded hash of their ids, so reruns agree.
+counts of documents by exact length: first the same share of every band of
+similar lengths, so the choice looks like the source, then bounded-knapsack
+dynamic programming for what is left. Which lengths of a band are taken is
+drawn by a seed, and which documents of a length follows from a seeded hash of
+their ids, so reruns agree.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Ids are dealt into so many parts per source and length, so that even a
 #: length that a third of all documents share is ranked in small groups.
 PARTS = 256
+#: Bands of similar lengths for each doubling of the length.
+BANDS = 4
 #: Words of remaining budget that the dynamic programme covers; more where documents are longer.
 KNAPSACK_WORDS = 1 << 15
 #: Steps of the dynamic programme at most. Beyond so many words a step is several words.
@@ -92,9 +95,24 @@ def knapsack(sizes: np.ndarray, counts: np.ndarray, width: int, order: np.ndarra
     return take
 
 
-def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+def draw_share(sizes: np.ndarray, counts: np.ndarray, share: float, rng: np.random.Generator) -> np.ndarray:
+    """How many documents of each length a draw of ``share`` of all documents takes.
+
+    Every band of similar lengths gives its share to within one document, and
+    every document of a band is as likely to be taken.
+    """
+    band = np.floor(BANDS * np.log2(np.maximum(sizes, 1)))
+    order = np.lexsort((rng.random(len(sizes)), band))
+    upto = np.floor(np.cumsum(counts[order] * share) + rng.random()).astype(np.int64)
+    take = np.zeros(len(sizes), dtype=np.int64)
+    take[order] = np.diff(upto, prepend=0)
+    return np.minimum(take, counts)
+
+
+def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int = 7) -> np.ndarray:
     """How many documents of each length to take so their words fit ``budget``.
 
+    ``sizes`` are distinct and ascending, so that equal seeds take the same.
     The result never exceeds the budget, and no document that is left would
     still fit, so the budget is missed by less than the longest document.
     """
@@ -103,39 +121,44 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray
         return np.zeros(len(sizes), dtype=np.int64)
     if budget >= total:
         return counts.copy()
-    # Room for two of the longest documents is left to the exact fit.
-    share = np.where(sizes > 0, max(0, budget - 2 * int(sizes.max())), budget) / total
-    take = np.floor(counts * share).astype(np.int64)
-    order = np.argsort(-sizes, kind="stable")
+    rng = np.random.default_rng(seed)
+    take = np.where(sizes > 0, 0, np.floor(counts * (budget / total))).astype(np.int64)
     while True:
         left = budget - int((sizes * take).sum())
         free = np.where((sizes > 0) & (sizes <= left), counts - take, 0)
         if not free.any():
             return take
         longest = int(sizes[free > 0].max())
-        width = max(KNAPSACK_WORDS, 2 * longest)
-        for i in order:  # large lengths first, down to what the programme covers
+        width = max(KNAPSACK_WORDS, 4 * longest)
+        # Room for two of the longest documents is left to the exact fit.
+        aim = left - 2 * longest
+        while aim > 0 and free.any():
+            drawn = draw_share(sizes, free, min(1.0, aim / int((sizes * free).sum())), rng)
+            words = int((sizes * drawn).sum())
+            if words > left - longest:
+                aim //= 2
+                continue
+            take += drawn
+            free -= drawn
+            left -= words
             if left <= width:
                 break
-            if free[i]:
-                more = max(0, min(int(free[i]), (left - width // 2) // int(sizes[i])))
-                take[i] += more
-                free[i] -= more
-                left -= more * int(sizes[i])
+            aim = left - 2 * longest
         step = -(-width // KNAPSACK_STEPS)
         if step > 1:  # short documents fill what rounding leaves, in the next turn
             free[sizes < 256 * step] = 0
-        more = knapsack(-(-sizes // step), free, left // step, order[::-1])
+        more = knapsack(-(-sizes // step), free, left // step, rng.permutation(len(sizes)))
         if not more.any() and free.any():
             more[np.flatnonzero((free > 0) & (sizes <= left))[:1]] = 1
         take += more
 
 
-def _fit_source(lengths: pd.DataFrame) -> pd.DataFrame:
+def _fit_source(lengths: pd.DataFrame, seed: int) -> pd.DataFrame:
+    lengths = lengths.sort_values("size")
     size, count = lengths["size"].to_numpy(np.int64), lengths["documents"].to_numpy(np.int64)
     target, total = float(lengths["target"].iloc[0]), int((size * count).sum())
     copies = int(target // total) if total else 0
-    extra = fit_budget(size, count, round(target - copies * total))
+    extra = fit_budget(size, count, round(target - copies * total), seed)
     return lengths[["source", "size"]].assign(copies=copies, extra=extra)
 
 
@@ -182,7 +205,7 @@ def mix_sources(
         by_length.join(t, F.col("source").eqNullSafe(F.col("target_source")))
         .select("source", "size", "documents", "target")
         .groupBy("source")
-        .applyInPandas(_fit_source, "source string, size long, copies long, extra long"),
+        .applyInPandas(lambda lengths: _fit_source(lengths, seed), "source string, size long, copies long, extra long"),
         "length-plan",
     )
     # The extra documents of a length come from its parts in order; at most

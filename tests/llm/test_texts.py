@@ -131,6 +131,15 @@ def test_few_long_documents_fill_the_budget(length):
     assert (mixing.fit_budget(sizes, counts, 2 * length + 5000) * sizes).sum() == 2 * length + 5000
 
 
+def test_budget_takes_the_same_share_of_all_lengths():
+    sizes = np.unique(np.random.default_rng(6).lognormal(6, 1, 3000).astype(int))
+    counts, budget = np.ones(len(sizes), np.int64), int(sizes.sum() * 0.8)
+    take = mixing.fit_budget(sizes, counts, budget)
+    assert (take * sizes).sum() == budget
+    assert all(0.7 < part.mean() < 0.9 for part in np.array_split(take, 4))
+    assert (take != mixing.fit_budget(sizes, counts, budget, seed=8)).any()
+
+
 def test_mix_meets_targets_and_repeats(docs):
     mix = mixing.mix_sources(docs, [3, 1, 2], 1.5)
     got = mix.collect()
