@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loko.functions.timestamps import FORMATS, first_format, with_format_times
+from loko.operators.review import review_changes
 from loko.operators.stacking import ranked_sensor_rows, union_deployments
 from loko.plans import ingest
-from loko.plans.sensor_data import read_stacked, write_stacked
+from loko.plans.sensor_data import published_store, read_stacked, write_stacked
 from loko.session import lasting_folder
 from loko.sources import exports, store
 from loko.sources.tables import Tables
 from loko.sources.versions import read_table_version, replace_table
+from loko.streaming.exports import skip_reason
 
 FOLDER = "raw_temperature"
 
@@ -192,3 +194,22 @@ def rebuild_sensor_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     store_path = os.path.join(work, "sensor_data")
     store.publish_sensor_table(ranked_sensor_rows(read_stacked(spark, stacked_path)), store_path)
     return store.read_sensor_store(spark, store_path)
+
+
+def review_new_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What taking in the received exports would add to the published table and change in it.
+
+    The table stays as it is. Files that would be skipped are written to a
+    report, with the reason.
+    """
+    t = _t(spark, tables_dir)
+    published = read_stacked(spark, os.path.join(os.path.dirname(published_store(spark, tables_dir)), "stacked"))
+    files = t.export_files.withColumn("error", skip_reason(F.col("file_name"), F.col("folder")))
+    usable = files.where("error is null").drop("error")
+    skipped = files.where("error is not null").select("file_id", "folder", "file_name", "error")
+    unresolved = ingest.unresolved_files(usable, t.export_lines, t.name_tags)
+    report = os.path.join(lasting_folder(spark, "review", tables_dir.rstrip("/")), "skipped_files")
+    replace_table(skipped.unionByName(unresolved), report)
+    listed = ingest.listed_files(usable, t.deployments)
+    received = union_deployments(ingest.readings_from_exports(listed, t.export_lines, t.name_tags), t.deployments)
+    return review_changes(published, received)

@@ -12,12 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loko.operators import comparisons, maps, stats, trim_windows
 from loko.operators import deployments as deps
-from loko.operators import maps
 from loko.operators import requests as req
 from loko.operators import series as ser
 from loko.operators import stacking as stk
-from loko.operators import stats
 from loko.plans import sql_views
 from loko.plans.sensor_data import (
     publish_sensor_data,
@@ -25,13 +24,15 @@ from loko.plans.sensor_data import (
     rebuild_store,
     sensor_data,
 )
+from loko.reader import read_in_new_process
 from loko.schema import SENSOR_KEY, TABLES
-from loko.session import fresh_folder, lasting_folder
-from loko.sources import store
+from loko.session import lasting_folder
+from loko.sources import cleaned_csv, store
 from loko.sources.tables import Tables, tables_state
 from loko.streaming import exports as xs
 from loko.streaming import merge
 from loko.streaming import readings as rs
+from loko.streaming.withdrawal import withdraw_from_store
 
 # Usual dashboard choices: a pond, one of its locations, a month.
 SITE = "Kaimalu"
@@ -111,6 +112,11 @@ def overall_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.time_extent(sensor_data(spark, tables_dir), keys=())
 
 
+def picker_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last reading time of the whole table."""
+    return overall_extent(spark, tables_dir).select("first", "last")
+
+
 def period_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count and mean of one series over one month (closed bounds)."""
     s = sensor_data(spark, tables_dir)
@@ -246,6 +252,16 @@ def hypoxic_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.hypoxic_episodes(sensor_data(spark, tables_dir))
 
 
+def variable_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the hourly means of each pond's variables move together."""
+    return comparisons.variable_correlations(sensor_data(spark, tables_dir))
+
+
+def restoration_impact_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each pond's change since 2023, set against the other ponds in the same season."""
+    return comparisons.restoration_impact(sensor_data(spark, tables_dir))
+
+
 # --- storage round trips ----------------------------------------------------
 
 
@@ -267,8 +283,13 @@ def convert_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.convert_zone(sensor_data(spark, tables_dir))
 
 
+def share_sensor_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the sensor table and return what a newly started process reads of it."""
+    return read_in_new_process(spark, rebuild_store(spark, tables_dir))
+
+
 def _csv_export(spark: SparkSession, tables_dir: str) -> str:
-    path = os.path.join(fresh_folder(spark, "csv-export"), "sensor_data_csv")
+    path = os.path.join(lasting_folder(spark, "csv-export", tables_dir.rstrip("/")), "sensor_data")
     rows = sensor_data(spark, tables_dir)
     store.write_clean_csv(rows, path)
     return path
@@ -284,6 +305,13 @@ def read_clean_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read_clean_csv(spark, _csv_export(spark, tables_dir))
 
 
+def export_cleaned_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export one CSV table per variable and the wide master table; return their lines, read back."""
+    folder = lasting_folder(spark, "csv-export", tables_dir.rstrip("/"))
+    cleaned_csv.export_cleaned_tables(union_deployments(spark, tables_dir), folder)
+    return cleaned_csv.read_cleaned_tables(spark, folder)
+
+
 def to_json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sensor table as one JSON object per row."""
     return store.to_json_records(sensor_data(spark, tables_dir))
@@ -369,6 +397,18 @@ def deployment_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deps.deployment_overlaps(t.logger_readings, t.deployments)
 
 
+def logger_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and spread of the daily differences between overlapping deployments."""
+    t = Tables(spark, tables_dir)
+    return comparisons.logger_drift(t.logger_readings, t.deployments)
+
+
+def propose_trim_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every temperature logger's time in the water, found from its readings."""
+    t = Tables(spark, tables_dir)
+    return trim_windows.propose_trim_windows(t.logger_readings, t.deployments)
+
+
 def late_arrivals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days from a deployment's end to its export's arrival; late past 90 days."""
     t = Tables(spark, tables_dir)
@@ -476,6 +516,15 @@ def upsert_sensor_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read_sensor_store(spark, path)
 
 
+def withdraw_deployments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the table from all list entries, then withdraw those not included."""
+    t = Tables(spark, tables_dir)
+    folder = lasting_folder(spark, "withdrawal", tables_dir.rstrip("/"))
+    path = publish_sensor_data(spark, t.logger_readings, t.deployments.withColumn("include", F.lit(True)), folder)
+    withdraw_from_store(spark, path, t.logger_readings, t.deployments.where("not include"), t.deployments.where("include"))
+    return store.read_sensor_store(spark, path)
+
+
 def exceedance_days_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per site, variable and month: days with readings and days with any reading
     outside the plausible limits."""

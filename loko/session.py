@@ -103,25 +103,3 @@ def lasting_folder(spark: SparkSession, name: str, *about: str) -> str:
 def broadcast_row_limit(spark: SparkSession) -> int:
     """Largest row count a join side may have to be broadcast."""
     return int(spark.conf.get("loko.broadcast.maxRows", "200000"))
-
-
-_WRITTEN: set[str] = set()
-
-
-def _norm(path: str) -> str:
-    return path.rstrip("/")
-
-
-def replace_mode(path: str) -> str:
-    """Save mode for writing a whole folder.
-
-    A folder this process wrote before may be replaced; any other existing
-    folder makes the write fail rather than be removed, so a job never
-    deletes data it did not make.
-    """
-    return "overwrite" if _norm(path) in _WRITTEN else "errorifexists"
-
-
-def remember_written(path: str) -> None:
-    """Record that this process wrote ``path``."""
-    _WRITTEN.add(_norm(path))

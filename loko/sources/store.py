@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 
 from loko.functions.timefmt import from_utc_text, ntz_text, to_utc_text
 from loko.schema import RANKED_SENSOR_DATA, SENSOR_DATA, SENSOR_KEY, STORED_SENSOR_DATA
-from loko.session import remember_written, replace_mode
 from loko.sources import versions
 
 PARTITION_COLUMNS = ("variable", "site", "month")
@@ -161,35 +160,50 @@ def convert_zone(df: DataFrame) -> DataFrame:
 CSV_COLUMNS = ["date_time_hst", "site", "site_specific", "variable", "value"]
 
 
+#: Quotes in a text are doubled, as most programs that read CSV expect.
+CSV_FORMAT = {"header": True, "nullValue": "NA", "escape": '"'}
+
+
 def write_clean_csv(df: DataFrame, path: str) -> None:
-    """Export any table of plain columns as CSV with a header, ``NA`` for nulls
-    and reading times as UTC text.
+    """Export any table of plain columns as CSV with a header, ``NA`` for nulls and
+    NaN, and reading times as UTC text, in place of the export at ``path``.
 
     Numbers are written in their shortest form that reads back to the same
-    value. A folder that this process wrote before is replaced; any other
-    existing folder is left alone and the export fails.
+    value. Any process may replace an export; readers keep the earlier one
+    until the new one is whole. Other programs find the files in
+    ``csv_folder``.
     """
-    out = df.select(
-        *[
-            (to_utc_text(F.col(f.name)) if isinstance(f.dataType, T.TimestampNTZType) else F.col(f.name).cast("string")).alias(f.name)
-            for f in df.schema.fields
-        ]
-    )
-    (
-        out.write.mode(replace_mode(path))
-        .option("header", True)
-        .option("nullValue", "NA")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
-    remember_written(path)
+
+    def text(field: T.StructField) -> Column:
+        value = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, T.TimestampNTZType):
+            return to_utc_text(value)
+        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            value = F.when(~F.isnan(value), value)
+        return value.cast("string")
+
+    out = df.select(*[text(f).alias(f.name) for f in df.schema.fields])
+    blanks = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    version = versions.new_version()
+    out.write.options(**CSV_FORMAT, **blanks).csv(versions.version_folder(path, version))
+    versions.commit(df.sparkSession, path, version)
+
+
+def csv_folder(spark: SparkSession, path: str) -> str:
+    """The folder with the CSV files of the export last written to ``path``."""
+    last = versions.current(spark, path)
+    if last is None:
+        raise FileNotFoundError(f"nothing was exported to {path}")
+    return versions.version_folder(path, last.base)
 
 
 def read_clean_csv(spark: SparkSession, path: str, schema: T.StructType = SENSOR_DATA) -> DataFrame:
-    """Read an export back into a table of ``schema`` (inverse of ``write_clean_csv``)."""
+    """Read an export back into a table of ``schema`` (inverse of ``write_clean_csv``).
+
+    The text ``NA`` comes back as null.
+    """
     text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = spark.read.option("header", True).option("nullValue", "NA").schema(text).csv(path)
+    raw = spark.read.options(**CSV_FORMAT).schema(text).csv(csv_folder(spark, path))
     return raw.select(
         *[
             (from_utc_text(F.col(f.name)) if isinstance(f.dataType, T.TimestampNTZType) else F.col(f.name).cast(f.dataType)).alias(f.name)
@@ -200,7 +214,7 @@ def read_clean_csv(spark: SparkSession, path: str, schema: T.StructType = SENSOR
 
 def read_clean_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """The data lines of an export as text fields (for inspecting what was written)."""
-    lines = spark.read.text(path)
+    lines = spark.read.text(csv_folder(spark, path))
     header = ",".join(CSV_COLUMNS)
     fields = F.split(F.col("value"), ",", -1)
     return lines.where(F.col("value") != F.lit(header)).select(

@@ -1,10 +1,11 @@
 """Written tables that are replaced in one step.
 
 A table has one lasting folder. Each write puts its rows into a new
-``rows/version=<id>`` folder; publishing then adds one small file to
+``rows/version=<id>`` folder; publishing then adds one small file below
 ``commits`` that names the versions readers take. Until that file appears,
 readers see the table as it was, so a write that stops half-way loses
-nothing. Rows that are no longer current stay on disk, where running queries
+nothing. Readers open the newest of these files only, found by the number in
+its folder's name, so a long history costs them nothing. Rows that are no longer current stay on disk, where running queries
 may still read them; remove their folders when no reader is left. One writer
 at a time may publish to a table.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-COMMIT = "number BIGINT, base STRING, moved MAP<STRING, STRING>, source STRING"
+COMMIT = "base STRING, moved MAP<STRING, STRING>, source STRING"
 
 
 class Commit(NamedTuple):
@@ -37,13 +38,19 @@ class Commit(NamedTuple):
 def current(spark: SparkSession, path: str) -> Commit | None:
     """The last commit of the table at ``path``; ``None`` before the first."""
     try:
-        commits = spark.read.schema(COMMIT).json(os.path.join(path, "commits"))
+        files = spark.read.format("binaryFile").load(os.path.join(path, "commits"))
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
-    last = commits.orderBy(F.desc("number")).first()
-    return None if last is None else Commit(last["number"], last["base"], last["moved"] or {}, last["source"] or "")
+    if "number" not in files.columns:
+        return None  # a first publication stopped before its commit
+    # Spark lists the files for this and does not read them.
+    newest = files.agg(F.max("number").alias("number"), F.max_by("path", "number").alias("path")).first()
+    if newest["path"] is None:
+        return None
+    last = spark.read.schema(COMMIT).json(newest["path"]).first()
+    return Commit(newest["number"], last["base"], last["moved"] or {}, last["source"] or "")
 
 
 def commit(
@@ -51,18 +58,23 @@ def commit(
 ) -> None:
     """Make ``base``, with the parts in ``moved``, what readers of ``path`` take."""
     before = current(spark, path)
-    row = (0 if before is None else before.number + 1, base, moved or {}, source)
+    number = 0 if before is None else before.number + 1
     # One row is one file, which appears whole or not at all.
-    spark.createDataFrame([row], COMMIT).coalesce(1).write.mode("append").json(os.path.join(path, "commits"))
+    row = spark.createDataFrame([(base, moved or {}, source)], COMMIT).coalesce(1)
+    row.write.mode("append").json(os.path.join(path, "commits", f"number={number}"))
 
 
 def version_folder(path: str, version: str) -> str:
     return os.path.join(path, "rows", f"version={version}")
 
 
+def new_version() -> str:
+    return f"v{uuid.uuid4().hex[:16]}"
+
+
 def write_version(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as a new version that no reader sees yet; return its id."""
-    version = f"v{uuid.uuid4().hex[:16]}"
+    version = new_version()
     df.write.partitionBy(*partition_by).parquet(version_folder(path, version))
     return version
 
