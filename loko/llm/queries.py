@@ -17,6 +17,7 @@ from loko.llm.mixing import mix_sources
 from loko.llm.neighbours import nearest_neighbours, usable_vectors
 from loko.llm.packing import pack_documents
 from loko.llm.page_text import page_text
+from loko.llm.quality import learn_quality, quality
 from loko.llm.secret_scan import RULES, secret_spans, update_ledger
 from loko.llm.simhash import near_duplicate_groups
 from loko.llm.token_files import token_starts, write_token_files
@@ -31,6 +32,8 @@ SHINGLE_WORDS, RADIUS_BITS = 3, 2
 SEQUENCE_TOKENS = 2048
 #: Score from which on a document counts as toxic.
 TOXIC = 0.3
+#: Score from which on a document counts as good.
+GOOD = 0.3
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -133,3 +136,11 @@ def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.select("page_id", "url", page_text(F.col("html")).alias("text")).withColumn(
         "n_chars", F.char_length("text").cast("long")
     )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality score; a fifth of the documents is held out from learning."""
+    docs = _table(spark, tables_dir, "documents")
+    forest = learn_quality(docs, _table(spark, tables_dir, "labels").where(_fold(5) != 0))
+    scored = docs.select("doc_id", (_fold(5) == 0).alias("held_out"), quality(F.col("text"), forest).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
