@@ -10,7 +10,8 @@ page, and the regions that a threshold parts from the rest are its main text.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -45,7 +46,15 @@ BESIDE_NAME = re.compile(
     r"toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Those of them that mark it as part of a longer name too, such as ``comment-list``. Others may
+#: then name what an article holds, such as ``related-work``.
+ALWAYS_BESIDE = re.compile(
+    r"(?:^|[_-])(?:ad|ads|advert|adverts|advertisement|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|nav|navbar|navigation|"
+    r"newsletter|promo|promotion|replies|respond|sidebar|sponsor|sponsored|subscribe)(?:$|[_-])",
+    re.IGNORECASE,
+)
 MARKED = frozenset(("article", "main"))
+UNFINISHED = re.compile(r"<(?:/?[a-zA-Z]|[!?])")
 #: How an element stands to the main text: part of it, beside it by name, beside it by its kind.
 WITHIN, NAMED, BESIDE_ALL = range(3)
 NO_WRAPPER = (0, 0)
@@ -57,6 +66,18 @@ REGIONS = frozenset("body div section td table ul ol dl blockquote header".split
 PARTS = frozenset("table ul ol dl blockquote".split())
 
 
+def beside_by_name(names: str, in_article: bool) -> tuple[bool, bool]:
+    """Whether an element's names put it beside the main text, and whether that is in doubt.
+
+    It is in doubt inside a marked article if only a part of a longer name says so.
+    """
+    if not BESIDE_NAME.search(names):
+        return False, False
+    saying = [name for name in names.split() if BESIDE_NAME.search(name)]
+    doubtful = in_article and not any(BESIDE_NAME.fullmatch(name) or ALWAYS_BESIDE.search(name) for name in saying)
+    return not doubtful, doubtful
+
+
 @dataclass
 class Line:
     """A block: its text, the part of it that counts, and its tags.
@@ -83,11 +104,36 @@ class PageLines(HTMLParser):
         self.lines: list[Line] = []
         #: Open elements that matter: tag, region, mark, standing to the main text, wrapper.
         self.open: list[tuple[str, int, str, int, tuple[int, int]]] = [("", 0, "", WITHIN, NO_WRAPPER)]
-        #: Of every region, the one that encloses it and whether it is a part of that.
-        self.regions: list[tuple[int, bool]] = [(0, False)]
+        #: Of every region, the one that encloses it, whether it is a part of that, and whether its name is in doubt.
+        self.regions: list[tuple[int, bool, bool]] = [(0, False, False)]
+        #: Open elements by tag, so that an end tag without a start is passed over at once.
+        self.opened: Counter[str] = Counter()
+        #: Openings of comments and sections after which the page has no end for them.
+        self.endless: set[str] = set()
         self.links, self.wrappers = 0, 0
         self._new_line()
 
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        return self._parse_to_end("<!--", super().parse_comment, i, report)
+
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        return self._parse_to_end(self.rawdata[i : i + 5].lower(), super().parse_marked_section, i, report)
+
+    def _parse_to_end(self, opening: str, parse: Callable[[int, bool], int], i: int, report: bool) -> int:
+        """``parse``, but search for an end that is missing only once."""
+        if opening in self.endless:
+            return -1
+        end = parse(i, report)
+        if end < 0:
+            self.endless.add(opening)
+        return end
+
+    def _close(self, first: int) -> None:
+        """Close the open elements from number ``first`` on."""
+        for tag, *_ in self.open[first:]:
+            self.opened[tag] -= 1
+        del self.open[first:]
+
     def _new_line(self) -> None:
         _, region, marked, beside, wrapper = self.open[-1]
         if beside:
@@ -101,23 +147,28 @@ class PageLines(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS and self.open[-1][0] in LOOSE and (tag not in ("ul", "ol") or self.open[-1][0] == "p"):
-            self.open.pop()
+            self._close(len(self.open) - 1)
         _, region, marked, beside, wrapper = self.open[-1]
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         hidden = any(k == "hidden" for k, _ in attrs)
         if tag in MARKED and beside != BESIDE_ALL:
             # Layouts name wrappers of the article after what else they hold.
             marked, beside = tag, WITHIN
+        named, doubtful = False, False
+        if names and tag not in ("html", "body") and tag not in MARKED:
+            named, doubtful = beside_by_name(names, bool(marked))
         if tag in BESIDE or (tag == "header" and not marked) or hidden:
             beside = BESIDE_ALL
-        elif beside != BESIDE_ALL and names and tag not in ("html", "body") and tag not in MARKED and BESIDE_NAME.search(names):
+        elif beside != BESIDE_ALL and named:
             self.wrappers += 1
             beside, wrapper = NAMED, (wrapper[0] + 1, self.wrappers)
-        if tag in REGIONS and not marked or tag in MARKED:
-            self.regions.append((region, tag in PARTS))
+        if tag in REGIONS and not marked or tag in MARKED or doubtful and tag in BLOCKS:
+            # What is in doubt is judged by its own ratio.
+            self.regions.append((region, tag in PARTS, doubtful))
             region = len(self.regions) - 1
         if tag not in VOID and (tag in BLOCKS or beside):
             self.open.append((tag, region, marked, beside, wrapper))
+            self.opened[tag] += 1
         if tag in BLOCKS:
             self._new_line()
         elif tag in GAPS and not beside:
@@ -128,10 +179,11 @@ class PageLines(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self.links = max(0, self.links - 1)
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                break
+        if self.opened[tag]:
+            first = len(self.open) - 1
+            while self.open[first][0] != tag:
+                first -= 1
+            self._close(first)
         self.lines[-1].tags += 1
         if tag in BLOCKS:
             self.links = 0
@@ -156,10 +208,11 @@ def smoothed(ratios: np.ndarray, width: float = SMOOTHING) -> np.ndarray:
     return np.convolve(ratios, weights)[reach:-reach] / inside
 
 
-def with_parts(chosen: np.ndarray, regions: list[tuple[int, bool]], lines: list[tuple[Line, str]]) -> np.ndarray:
+def with_parts(chosen: np.ndarray, regions: list[tuple[int, bool, bool]], lines: list[tuple[Line, str]]) -> np.ndarray:
     """The chosen regions with the tables, lists and quotations that they enclose.
 
-    Those that are mostly links, as menus are, must be chosen for themselves.
+    Those that are mostly links, as menus are, must be chosen for themselves,
+    and are not chosen at all if their name is in doubt.
     Regions without text of their own only pass on what holds around them.
     """
     chosen, size, linked = chosen.copy(), np.zeros(len(regions), np.int64), np.zeros(len(regions), np.int64)
@@ -167,7 +220,10 @@ def with_parts(chosen: np.ndarray, regions: list[tuple[int, bool]], lines: list[
         if text:
             size[line.region] += len(text) - text.count(" ")
             linked[line.region] += line.linked
-    for i, (around, part) in enumerate(regions):  # the enclosing region comes first
+    for i, (around, part, doubtful) in enumerate(regions):  # the enclosing region comes first
+        if doubtful and 2 * linked[i] > size[i]:
+            chosen[i] = False
+            continue
         if size[i] == 0 or part and 2 * linked[i] <= size[i]:
             chosen[i] |= chosen[around]
     return chosen
@@ -193,10 +249,15 @@ def article_wrapper(lines: list[Line]) -> tuple[int, int]:
 
 
 def main_text(html: str) -> str:
-    """Blocks of the page's main text, one per line; empty if there is none."""
-    cut = html.rfind("<")
-    if cut > html.rfind(">") and re.match(r"</?[a-zA-Z!]", html[cut : cut + 3]):
-        html = html[:cut]  # a tag that the page breaks off in
+    """Blocks of the page's main text, one per line; empty if there is none.
+
+    Pages may be broken in any way. A tag that the page ends in is dropped,
+    elements without an end reach to that of the element around them, ends
+    without a start count for nothing. The time grows in step with the page.
+    """
+    unfinished = UNFINISHED.search(html, html.rfind(">") + 1)
+    if unfinished:
+        html = html[: unfinished.start()]  # the page breaks off in a tag
     page = PageLines()
     page.feed(html)
     page.close()

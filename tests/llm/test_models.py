@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from loko.llm import neighbours, toxicity
@@ -108,6 +111,32 @@ def test_article_in_a_wrapper_named_after_its_sidebar():
     assert main_text(PAGE.format(open='<div class="has-sidebar"><main>', close="</main></div>")) == ARTICLE
 
 
+LONG = "The tide went out and the birds came to the wet sand again. " * 5
+
+
+def test_ratios_decide_about_names_in_doubt():
+    found = "Of ninety pages found, twelve described the tide at this gate."
+    parts = {
+        f'<div class="search-results-table"><p>{found}</p></div>': found,
+        '<h2 class="related-work">Earlier studies</h2>': "Earlier studies",
+        '<div class="related-posts"><p><a href=x>Another page</a></p><p><a href=y>One more</a></p></div>': "",
+        '<div class="comment-list"><p>I liked this article very much indeed, thank you.</p></div>': "",
+        '<div class="share">Tell all your friends about this fine article on the tides.</div>': "",
+    }
+    for part, text in parts.items():
+        got = main_text(f"<article><p>{LONG}</p>{part}<p>{LONG}</p></article>").split("\n")
+        assert got == [LONG.strip(), *([text] if text else []), LONG.strip()]
+
+
+@pytest.mark.parametrize(
+    "page", ["<div>" * 32_000 + "</b>" * 32_000, '<a b="' * 32_000, "<!-- > " * 32_000, "<![CDATA[ > " * 32_000, "<div><p>" * 16_000 + "</p></ul>" * 16_000]
+)
+def test_time_grows_in_step_with_broken_pages(page):
+    start = time.process_time()
+    assert main_text(f"<p>{LONG}</p>{page}").startswith(LONG.strip())
+    assert time.process_time() - start < 3  # seconds; searching anew for each tag takes a minute
+
+
 def test_unmarked_article_keeps_its_table():
     long = "<p>" + "The tide went out and the birds came. " * 24 + "</p>"
     table = "<table>" + "<tr><td>12:00</td><td>1.5 m</td><td>north</td><td>birds</td></tr>" * 8 + "</table>"
