@@ -176,12 +176,14 @@ def mix_sources(
 
     One row per row of ``docs``: ``doc_id``, ``source``, ``size`` (words),
     ``source_size``, ``target`` (its source's, in words), ``copies`` (times
-    the document is taken) and ``taken`` (its words, repeats counted). A null
+    the document is taken), ``taken`` (its words, repeats counted) and
+    ``text_hash``. A null
     source is a source of its own. Null and empty texts have size 0; they
     take no words and are copied as often as their source is as a whole.
     Documents are taken whole, so a source misses its target by less than its
     longest document, and by a word or so where it has short ones.
-    Rows that agree in id, source and size are interchangeable. Other columns
+    Ids may be null or shared. Rows that agree in id, source and text are
+    interchangeable. Other columns
     are ignored; an empty table gives an empty result.
     """
     h = F.xxhash64(F.col(id_col).cast("string"), F.lit(seed))
@@ -190,6 +192,7 @@ def mix_sources(
             F.col(id_col).alias("doc_id"),
             F.col(source_col).alias("source"),
             word_count(F.col(text_col)).alias("size"),
+            F.xxhash64(F.col(text_col)).alias("text_hash"),
             h.alias("draw"),
             F.pmod(h, F.lit(PARTS)).cast("int").alias("part"),
         ),
@@ -221,7 +224,7 @@ def mix_sources(
             F.greatest(F.lit(0), F.col("extra") - F.col("before")).alias("from_part"), "source_size", "target",
         )
     )
-    draw = Window.partitionBy("source", "size", "part").orderBy("draw", "doc_id")
+    draw = Window.partitionBy("source", "size", "part").orderBy("draw", "doc_id", "text_hash")
     ranked = sized.withColumn("rank", F.row_number().over(draw))
     chosen = ranked.join(
         quota,
@@ -229,21 +232,29 @@ def mix_sources(
     )
     copies = F.col("copies") + F.when(F.col("rank") <= F.col("from_part"), 1).otherwise(0)
     return chosen.select(
-        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")
+        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"), "text_hash"
     )
 
 
-def take_mix(docs: DataFrame, weights: list[float], share: float = 1.0, id_col: str = "doc_id", **names) -> DataFrame:
+def take_mix(
+    docs: DataFrame, weights: list[float], share: float = 1.0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **settings
+) -> DataFrame:
     """The mix itself: every row of ``docs`` repeated as often as it is taken.
 
-    Rows are matched by id, so ids should be unique; rows that share an id are
-    taken as often as the first of them.
+    Ids may be null or shared: a row is known by its id, source and text. Of
+    rows that agree in these one is returned, as often as all of them are
+    taken. An empty table gives an empty result.
     """
-    plan = mix_sources(docs, weights, share, id_col=id_col, **names)
-    times = plan.where("copies > 0").groupBy(F.col("doc_id").alias("__id")).agg(F.min("copies").alias("__copies"))
-    rows = docs.select(F.struct("*").alias("__row"), F.col(id_col).alias("__doc"))
+    plan = mix_sources(docs, weights, share, id_col=id_col, text_col=text_col, source_col=source_col, **settings)
+    keys = {"doc_id": F.col(id_col), "source": F.col(source_col), "text_hash": F.xxhash64(F.col(text_col))}
+    times = plan.groupBy(*[F.col(k).alias(f"__its_{k}") for k in keys]).agg(F.sum("copies").alias("__copies")).where("__copies > 0")
+    rows = docs.select(F.struct("*").alias("__row"), *[column.alias(f"__{k}") for k, column in keys.items()])
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(f"__{k}").eqNullSafe(F.col(f"__its_{k}"))
     return (
-        rows.join(times, F.col("__doc").eqNullSafe(F.col("__id")))
-        .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
+        rows.join(times, same)
+        .dropDuplicates([f"__{k}" for k in keys])
+        .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int"))))
         .select("__row.*")
     )
