@@ -257,7 +257,9 @@ def prove_rows(leaves: DataFrame, levels: int = BLOCK_LEVELS) -> DataFrame:
     once. Repeated rows are each a leaf. Without rows
     there is no root and the result is empty.
     """
-    rows = placed(leaves.select("row", "group", "leaf", "presented"), "group", ["row", "leaf", "presented"])
+    # Sorting reads its input twice, so what makes the digests runs before.
+    digests = written(leaves.select("row", "group", "leaf", "presented"), "manifest-digests")
+    rows = placed(digests, "group", ["row", "leaf", "presented"])
     groups = placed(rows.select("group").distinct().withColumn("all", F.lit(0)), "all", ["group"]).select(
         F.col("group").alias("_group"), F.col("place").alias("tree"), F.col("leaves").alias("groups")
     )
