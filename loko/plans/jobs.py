@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loko.operators import comparisons, maps, stats, trim_windows
+from loko.operators import comparisons, logger_checks, maps, saturation, stats, trim_windows
 from loko.operators import deployments as deps
 from loko.operators import requests as req
 from loko.operators import series as ser
@@ -257,6 +257,11 @@ def variable_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comparisons.variable_correlations(sensor_data(spark, tables_dir))
 
 
+def oxygen_saturation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every oxygen reading as percent of saturation at the water's temperature."""
+    return saturation.oxygen_saturation(sensor_data(spark, tables_dir))
+
+
 def restoration_impact_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each pond's change since 2023, set against the other ponds in the same season."""
     return comparisons.restoration_impact(sensor_data(spark, tables_dir))
@@ -403,6 +408,12 @@ def logger_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comparisons.logger_drift(t.logger_readings, t.deployments)
 
 
+def clock_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours by which each logger's clock seems off, judged by its daily rhythm."""
+    t = Tables(spark, tables_dir)
+    return logger_checks.clock_errors(t.logger_readings, t.deployments)
+
+
 def propose_trim_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every temperature logger's time in the water, found from its readings."""
     t = Tables(spark, tables_dir)

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loko.operators import comparisons
+from loko.operators import comparisons, logger_checks, saturation
 from loko.operators.review import review_changes
 from loko.operators.trim_windows import propose_trim_windows
 from loko.schema import DEPLOYMENTS, LOGGER_READINGS, SENSOR_DATA, STACKED
@@ -133,3 +133,37 @@ def test_proposed_windows_meet_the_listed_ones(spark, data_root, scale):
     rows = propose_trim_windows(t.logger_readings, t.deployments).join(listed, "deployment_id").collect()
     near = [abs(r["start_ts"] - r["s"]) <= hour and abs(r["end_ts"] - r["e"]) <= hour for r in rows]
     assert len(near) >= 4 and sum(near) >= 0.9 * len(near)
+
+
+def test_saturation_takes_the_nearest_water_temperature(spark):
+    def row(variable, minutes, value, location="General", site="Mirrorpond"):
+        return (T(2024, 3, 1, 23, 30) + dt.timedelta(minutes=minutes), site, location, variable, value)
+
+    rows = [
+        row("temperature", 0, 24.0), row("temperature", 0, 26.0, "Jetty"), row("temperature", 40, 20.0), row("temperature", 41, 45.0),
+        row("oxygen", 0, 8.0), row("oxygen", 20, 4.0), row("oxygen", 21, 4.0), row("oxygen", 100, 4.0), row("oxygen", 101, 4.0),
+        row("oxygen", -60, 4.0), row("oxygen", -61, 4.0), row("oxygen", 0, 4.0, site="Lake"), row("oxygen", 0, 4.0, site=None),
+    ]
+    got = saturation.oxygen_saturation(spark.createDataFrame(rows, SENSOR_DATA)).collect()
+    assert {(r["site"], round((r["date_time_hst"] - T(2024, 3, 1, 23, 30)).total_seconds() / 60)): r["water_temperature"] for r in got} == {
+        ("Mirrorpond", 0): 25.0, ("Mirrorpond", 20): 25.0, ("Mirrorpond", 21): 20.0, ("Mirrorpond", 100): 20.0, ("Mirrorpond", 101): None,
+        ("Mirrorpond", -60): 25.0, ("Mirrorpond", -61): None, ("Lake", 0): None,
+    }
+    full = next(r for r in got if r["value"] == 8.0)
+    assert full["saturation_pct"] == pytest.approx(100 * 8 / 8.263, rel=1e-3)
+
+
+def test_clocks_off_by_hours_are_found(spark):
+    times = [DAY + dt.timedelta(hours=h) for h in range(60)]
+
+    def rhythm(name, shift, flat=False, hours=60, site="Mirrorpond"):
+        wave = [5.0 if flat else 25 + 3 * math.sin((t.hour - shift) * math.pi / 12) + math.cos((t.hour - shift) * math.pi / 6) for t in times]
+        return [(name, i, t, site, "Jetty", "temperature", v) for i, (t, v) in enumerate(zip(times[:hours], wave))]
+
+    rows = rhythm("a", 0) + rhythm("b", 0) + rhythm("utc", 10) + rhythm("alone", 0, site="Lake")
+    rows += rhythm("other", 0, site="Weir") + rhythm("flat", 0, True, site="Weir") + rhythm("short", 0, hours=20, site="Weir")
+    entries = [(name, "temperature", DAY, DAY + dt.timedelta(5), True, i) for i, name in enumerate(("a", "b", "utc", "alone", "other", "flat", "short", "a"))]
+    got = {r["deployment_id"]: r for r in logger_checks.clock_errors(spark.createDataFrame(rows + rows[:9], LOGGER_READINGS), spark.createDataFrame(entries, DEPLOYMENTS)).collect()}
+    assert got["utc"]["shift_hours"] == 10 and got["utc"]["correlation"] > 0.99 > got["utc"]["correlation_unshifted"]
+    assert abs(got["a"]["shift_hours"]) <= 2
+    assert all(tuple(got[name])[3:] == (None, None, None) for name in ("flat", "short", "alone"))
