@@ -30,15 +30,8 @@ def _lines(spark, per_file):
     return spark.createDataFrame(rows, EXPORT_LINES)
 
 
-TAGS = [
-    ("site", 1, "stonebasin", "Stonebasin"),
-    ("site", 2, "mirrorpond", "Mirrorpond"),
-    ("location", 1, "jetty", "Jetty"),
-    ("location", 2, "sluice", "Sluice"),
-    ("location", 3, "reedbed", "Reedbed"),
-    ("location", 4, "culvert", "Culvert"),
-    ("location", 5, "palm", "Palm"),
-]
+# Ranks run against the order of the rows and of the alphabet.
+TAGS = [("site", 9, "fen", "Fen"), ("site", 3, "tarn", "Tarn"), ("location", 8, "in", "Inlet"), ("location", 2, "out", "Outlet"), ("location", 5, "mid", "Middle")]
 
 
 def test_clean_header_names(spark):
@@ -66,21 +59,22 @@ def test_deployment_id_and_extension(spark):
     assert [tuple(r) for r in got] == [("data_x", "csv"), ("noext", ""), ("a", "CSV")]
 
 
-def test_tags_take_the_best_ranked_match(spark):
-    files = _files(
-        spark,
-        [
-            ("raw_temperature", "data_temp_x_mirrorpondsluicebyoldpalm_1.csv"),
-            ("raw_temperature", "data_temp_x_MirrorpondCulvertEastBank_2.csv"),
-            ("raw_temperature", "data_temp_x_stonebasinmirrorpond_reedbedbyjetty_3.csv"),
-            ("raw_temperature", "data_temp_x_nowhere_4.csv"),
-        ],
-    )
-    tags = spark.createDataFrame(TAGS, NAME_TAGS)
-    sites = {r["file_id"]: r["site"] for r in ingest.tag_site(files, tags).collect()}
-    locs = {r["file_id"]: r["site_specific"] for r in ingest.tag_location(files, tags).collect()}
-    assert sites == {1: "Mirrorpond", 2: "Mirrorpond", 3: "Stonebasin", 4: None}
-    assert locs == {1: "Sluice", 2: "Culvert", 3: "Jetty", 4: None}
+@pytest.mark.parametrize(
+    ("folder", "name", "site", "location"),
+    [
+        ("raw_temperature", "FEN-Out.txt", "Fen", "Outlet"),  # case does not matter
+        ("raw_temperature", "fen tarn in mid out.csv", "Tarn", "Outlet"),  # the lowest rank wins wherever it stands
+        ("raw_temperature", "offense_winter.csv", "Fen", "Inlet"),  # inside longer words
+        ("raw_temperature", "moor_7.csv", None, None),
+        ("tarn_mid", "moor_8.csv", None, "no row"),  # the folder says nothing, and only temperature has locations
+        ("raw_pH", "tarn_mid.csv", "Tarn", "no row"),
+    ],
+)
+def test_tags(spark, folder, name, site, location):
+    files, tags = _files(spark, [(folder, name)]), spark.createDataFrame(TAGS, NAME_TAGS)
+    assert ingest.tag_site(files, tags).first()["site"] == site
+    found = [r["site_specific"] for r in ingest.tag_location(files, tags).collect()]
+    assert found == ([] if location == "no row" else [location])
 
 
 def test_resolve_columns_fails_clearly(spark):
@@ -100,7 +94,7 @@ def test_resolve_columns_fails_clearly(spark):
     assert got[3] == (3, 2, 1, None)
 
 
-def _parse(spark, texts, folder="raw_temperature", name="data_temp_x_mirrorpondsluice_1.csv"):
+def _parse(spark, texts, folder="raw_temperature", name="tarn_out.csv"):
     files = _files(spark, [(folder, name)])
     lines = _lines(spark, {1: ['"#","Date Time","Temp"'] + [f"{i},{t},25.0" for i, t in enumerate(texts, start=1)]})
     tags = spark.createDataFrame(TAGS, NAME_TAGS)
@@ -199,17 +193,17 @@ def test_snapshot_keeps_unread_sensors_and_drops_unmapped(spark):
     s = _sensor_rows(
         spark,
         [
-            (T(2024, 1, 1), "Mirrorpond", "Norfolk", "temperature", 25.0),
+            (T(2024, 1, 1), "Mirrorpond", "Gate", "temperature", 25.0),
             (T(2024, 1, 1), "Mirrorpond", "Sluice", "temperature", 26.0),
-            (T(2024, 1, 1), "Stonebasin", "Auwai", "temperature", 27.0),
+            (T(2024, 1, 1), "Stonebasin", "Weir", "temperature", 27.0),
         ],
     )
     sensors = spark.createDataFrame(
-        [("Mirrorpond", "Norfolk", 1.0, 1.0, 0.5), ("Mirrorpond", "Auwai", 2.0, 2.0, 0.5), ("Stonebasin", "Auwai", 3.0, 3.0, 0.5)],
+        [("Mirrorpond", "Gate", 1.0, 1.0, 0.5), ("Mirrorpond", "Weir", 2.0, 2.0, 0.5), ("Stonebasin", "Weir", 3.0, 3.0, 0.5)],
         SENSORS,
     )
     got = {r["site_specific"]: r["value"] for r in maps.sensor_snapshot(s, sensors, "Mirrorpond", F.lit(T(2024, 1, 1))).collect()}
-    assert got == {"Norfolk": 25.0, "Auwai": None}
+    assert got == {"Gate": 25.0, "Weir": None}
 
 
 def test_date_only_upper_bound_means_midnight(spark):

@@ -17,6 +17,7 @@ from loko.operators import stacking
 from loko.reader import read_in_new_process
 from loko.schema import DEPLOYMENTS, LOGGER_READINGS, RANKED_SENSOR_DATA, SENSOR_DATA, STACKED
 from loko.sources import cleaned_csv, store, versions
+from loko.streaming import readings as rs
 from loko.streaming.withdrawal import withdraw_from_store
 
 MAY = dt.datetime(2024, 5, 1, 12)
@@ -125,3 +126,19 @@ def test_cleaned_tables_keep_texts_and_are_replaced_by_another_process(spark, tm
     assert cleaned_csv.read_cleaned_tables(spark, folder).groupBy("file").count().orderBy("file").collect() == [
         ("master_data", 3), ("oxygen_joined", 1), ("pH_joined", 1), ("temp_joined", 1),
     ]
+
+
+def test_a_batch_writes_only_the_hours_it_touches(spark, tmp_path):
+    paths = rs.StreamPaths(str(tmp_path / "state"))
+    entries = spark.createDataFrame([_entry("late", 1), _entry("early", 2)], DEPLOYMENTS)
+
+    def batch(name, *rows):
+        return spark.createDataFrame([(name, i, MAY + dt.timedelta(minutes=m), "Pond", None, "pH", v) for i, (m, v) in enumerate(rows)], LOGGER_READINGS)
+
+    first, second = batch("early", (0, 7.0), (10, 8.0), (60, 9.0)), batch("late", (10, 6.0), (20, 5.0), (24 * 60, 4.0))
+    for number, rows in enumerate((first, second, second)):  # the last is a replay
+        rs.process_readings_batch(spark, rows, min(number, 1), entries, paths)
+    written = spark.read.schema(rs.HOURLY_SCHEMA).parquet(paths.hourly).groupBy("batch_id").count()
+    assert sorted(map(tuple, written.collect())) == [(0, 2), (1, 2)]
+    got = {r["hour"]: (r["n"], r["mean_value"]) for r in rs.hourly_means(spark, paths.hourly).collect()}
+    assert got == {MAY: (3, 6.0), MAY + dt.timedelta(hours=1): (1, 9.0), MAY + dt.timedelta(days=1): (1, 4.0)}
