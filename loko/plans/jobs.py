@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loko.operators import comparisons, logger_checks, maps, saturation, stats, trim_windows
+from loko.operators import comparisons, logger_checks, maps, quality_flags, saturation, stats, trim_windows
 from loko.operators import deployments as deps
 from loko.operators import requests as req
 from loko.operators import series as ser
@@ -26,8 +26,8 @@ from loko.plans.sensor_data import (
 )
 from loko.reader import read_in_new_process
 from loko.schema import SENSOR_KEY, TABLES
-from loko.session import lasting_folder
-from loko.sources import cleaned_csv, store
+from loko.session import lasting_folder, written
+from loko.sources import cleaned_csv, store, versions
 from loko.sources.tables import Tables, tables_state
 from loko.streaming import exports as xs
 from loko.streaming import merge
@@ -322,6 +322,17 @@ def to_json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.to_json_records(sensor_data(spark, tables_dir))
 
 
+def quality_flagged_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the sensor table with a quality flag on every reading, beside the published one; return it."""
+    t = Tables(spark, tables_dir)
+    winners = stk.dedupe_first(stk.drop_missing(stk.union_deployments(t.logger_readings, t.deployments)))
+    # Read several times below.
+    flagged = stk.fill_location(quality_flags.flag_readings(written(winners, "readings-to-flag"), t.limits))
+    path = os.path.join(lasting_folder(spark, "flagged", tables_dir.rstrip("/")), "flagged_sensor_data")
+    versions.replace_table(flagged, path, ("variable",))
+    return versions.read_table_version(spark, path, flagged.schema)
+
+
 # --- requests, maps and list checks -------------------------------------------
 
 

@@ -13,10 +13,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loko.operators import comparisons, logger_checks, saturation
+from loko.operators import comparisons, logger_checks, quality_flags, saturation
 from loko.operators.review import review_changes
 from loko.operators.trim_windows import propose_trim_windows
-from loko.schema import DEPLOYMENTS, LOGGER_READINGS, SENSOR_DATA, STACKED
+from loko.schema import DEPLOYMENTS, LIMITS, LOGGER_READINGS, SENSOR_DATA, STACKED
 from loko.sources.tables import Tables
 
 T = dt.datetime
@@ -167,3 +167,25 @@ def test_clocks_off_by_hours_are_found(spark):
     assert got["utc"]["shift_hours"] == 10 and got["utc"]["correlation"] > 0.99 > got["utc"]["correlation_unshifted"]
     assert abs(got["a"]["shift_hours"]) <= 2
     assert all(tuple(got[name])[3:] == (None, None, None) for name in ("flat", "short", "alone"))
+
+
+def test_quality_flags_and_their_order(spark):
+    def series(location, values, minutes=60, start=DAY):
+        return [(start + dt.timedelta(minutes=minutes * i), "Mirrorpond", location, "pH", v) for i, v in enumerate(values)]
+
+    limits = spark.createDataFrame([("Mirrorpond", "pH", 6.0, 10.0)], LIMITS)
+    cases = {
+        "spike": ([7.0, 8.5, 7.0, 7.0, 8.0, 7.0, 5.0, 7.0], 60, "gsggggrg"),  # a rise of just 1 is none
+        "far": ([7.0, 8.5, 7.0], 181, "ggg"),
+        "step": ([7.0, 8.5, 8.5, 7.0], 60, "gggg"),
+        "stuck": ([7.1] + [7.0] * 13 + [7.1], 120, "g" + "t" * 13 + "g"),  # 24 hours, over midnight
+        "short": ([7.0] * 13, 119, "g" * 13),
+        "few": ([7.0] * 11, 600, "g" * 11),
+        None: ([7.0] * 40, 60, "t" * 40),
+        "General": ([7.0], 60, "g"),
+    }
+    rows = [r for location, (values, minutes, _) in cases.items() for r in series(location, values, minutes)]
+    found = {}
+    for r in quality_flags.flag_readings(spark.createDataFrame(rows, SENSOR_DATA), limits).orderBy("date_time_hst").collect():
+        found[r["site_specific"]] = found.get(r["site_specific"], "") + {"good": "g", "spike": "s", "range": "r", "stuck": "t"}[r["flag"]]
+    assert found == {location: flags for location, (_, _, flags) in cases.items()}
