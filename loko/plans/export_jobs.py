@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loko.functions.timestamps import FORMATS, first_format, with_format_times
 from loko.operators.review import review_changes
+from loko.operators.salinity import practical_salinity
 from loko.operators.stacking import ranked_sensor_rows, union_deployments
 from loko.plans import ingest
 from loko.plans.sensor_data import published_store, read_stacked, write_stacked
@@ -213,3 +214,31 @@ def review_new_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     listed = ingest.listed_files(usable, t.deployments)
     received = union_deployments(ingest.readings_from_exports(listed, t.export_lines, t.name_tags), t.deployments)
     return review_changes(published, received)
+
+
+CONDUCTIVITY = {"raw_conductivity": "conductance"}
+
+
+def ingest_salinity_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conductivity exports -> the salinity table, written in place of the earlier one and read back.
+
+    Readings are not trimmed, as the deployment list has no conductivity
+    loggers. Files of an unsupported type and files whose columns do not
+    resolve give no rows; both are written to a report beside the table, with the reason.
+    """
+    t = _t(spark, tables_dir)
+    files = t.export_files.where(F.col("folder").isin(*CONDUCTIVITY))
+    work = lasting_folder(spark, "salinity", tables_dir.rstrip("/"))
+    unsupported = exports.unsupported_files(files).select(
+        "file_id", "folder", "file_name", F.lit("unsupported file type").alias("error")
+    )
+    unresolved = ingest.unresolved_files(files, t.export_lines, t.name_tags, CONDUCTIVITY)
+    replace_table(unsupported.unionByName(unresolved), os.path.join(work, "skipped_files"))
+    parsed = ingest.parsed_lines(files, t.export_lines, t.name_tags, CONDUCTIVITY)
+    out = parsed.where(F.col("date_time_hst").isNotNull() & (F.col("value") >= 0)).select(
+        "file_id", "line_no", "deployment_id", "date_time_hst", "site",
+        F.col("value").alias("conductance"), practical_salinity(F.col("value")).alias("salinity"),
+    )
+    path = os.path.join(work, "salinity")
+    replace_table(out, path)
+    return read_table_version(spark, path, out.schema)

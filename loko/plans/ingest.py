@@ -29,7 +29,7 @@ from loko.sources.exports import (
 )
 
 # The substring that marks the measure column in each folder's files.
-MEASURE_MARK = {"raw_oxygen": "do", "raw_pH": "p_h", "raw_temperature": "temp"}
+MEASURE_MARK = {"raw_oxygen": "do", "raw_pH": "p_h", "raw_temperature": "temp", "raw_conductivity": "conductance"}
 # Folders whose files carry a water-temperature column beside their measure.
 DROP_TEMP_FOLDERS = ["raw_oxygen", "raw_pH"]
 NUMBER = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -75,14 +75,14 @@ def drop_matching_columns(names: DataFrame) -> DataFrame:
     return per_file.select("file_id", F.transform("_kept", lambda s: s.getField("clean")).alias("kept"))
 
 
-def measure_files(facts: DataFrame) -> DataFrame:
-    """csv and txt files of the temperature, pH and oxygen folders."""
-    return facts.where(F.col("kind").isNotNull() & F.col("folder").isin(*MEASURE_FOLDERS))
+def measure_files(facts: DataFrame, folders: dict[str, str] = MEASURE_FOLDERS) -> DataFrame:
+    """csv and txt files of the folders that hold measures (by default temperature, pH and oxygen)."""
+    return facts.where(F.col("kind").isNotNull() & F.col("folder").isin(*folders))
 
 
-def resolve_columns(facts: DataFrame, names: DataFrame) -> DataFrame:
+def resolve_columns(facts: DataFrame, names: DataFrame, folders: dict[str, str] = MEASURE_FOLDERS) -> DataFrame:
     """Per measure file: 1-based positions of the date, time and measure columns, or an error."""
-    usable = names.where(F.col("folder").isin(*MEASURE_FOLDERS) & ~_is_dropped(F.col("folder"), F.col("clean")))
+    usable = names.where(F.col("folder").isin(*folders) & ~_is_dropped(F.col("folder"), F.col("clean")))
     mark = _folder_map(MEASURE_MARK, F.col("folder"))
     is_date = F.col("clean").contains("date")
     is_measure = F.col("clean").contains(mark)
@@ -93,7 +93,7 @@ def resolve_columns(facts: DataFrame, names: DataFrame) -> DataFrame:
         F.count_if(is_measure).alias("_n_measure"),
         F.min(F.when(is_measure, F.col("position"))).alias("_measure"),
     )
-    out = measure_files(facts).select("file_id").join(per_file, "file_id", "left")
+    out = measure_files(facts, folders).select("file_id").join(per_file, "file_id", "left")
     n_date = F.coalesce(F.col("_n_date"), F.lit(0))
     n_measure = F.coalesce(F.col("_n_measure"), F.lit(0))
     error = (
@@ -142,12 +142,17 @@ def tag_location(files: DataFrame, name_tags: DataFrame) -> DataFrame:
     return with_tag(temp, name_tags, "location", "site_specific").select("file_id", "site_specific")
 
 
-def measure_file_table(files: DataFrame, lines: DataFrame, name_tags: DataFrame) -> DataFrame:
-    """One row per measure file with everything its lines need: layout, columns, tags."""
+def measure_file_table(
+    files: DataFrame, lines: DataFrame, name_tags: DataFrame, folders: dict[str, str] = MEASURE_FOLDERS
+) -> DataFrame:
+    """One row per measure file with everything its lines need: layout, columns, tags.
+
+    ``folders`` maps the folders to read to the variable that their files measure.
+    """
     facts = header_facts(files, lines)
     names = header_names(files, lines, facts)
-    resolved = resolve_columns(facts, names)
-    tagged = with_tag(measure_files(facts), name_tags, "site", "site")
+    resolved = resolve_columns(facts, names, folders)
+    tagged = with_tag(measure_files(facts, folders), name_tags, "site", "site")
     tagged = with_tag(tagged, name_tags, "location", "_location")
     tagged = tagged.select(
         "file_id",
@@ -155,7 +160,7 @@ def measure_file_table(files: DataFrame, lines: DataFrame, name_tags: DataFrame)
         "kind",
         "header_line_no",
         "deployment_id",
-        _folder_map(MEASURE_FOLDERS, F.col("folder")).alias("variable"),
+        _folder_map(folders, F.col("folder")).alias("variable"),
         "site",
         F.when(F.col("folder") == F.lit("raw_temperature"), F.col("_location")).alias("site_specific"),
     )
@@ -170,9 +175,11 @@ def _cell(pos: Column) -> Column:
     return cell_at(F.col("kind"), F.col("raw_cells"), pos)
 
 
-def measure_lines(files: DataFrame, lines: DataFrame, name_tags: DataFrame) -> DataFrame:
+def measure_lines(
+    files: DataFrame, lines: DataFrame, name_tags: DataFrame, folders: dict[str, str] = MEASURE_FOLDERS
+) -> DataFrame:
     """Data lines of resolved measure files with their date text and measure value."""
-    table = measure_file_table(files, lines, name_tags).where(F.col("error").isNull())
+    table = measure_file_table(files, lines, name_tags, folders).where(F.col("error").isNull())
     rows = data_lines(files, lines, table, unquoted=False)
     date_text = F.concat(
         F.coalesce(_cell(F.col("date_pos")), F.lit("")),
@@ -231,7 +238,9 @@ def _chosen(style: str) -> Column:
     return ts.best_ranked([F.col(f"_t_{o}_{style}") for o in ts.ORDERS], ts.order_ranks(counts))
 
 
-def parsed_lines(files: DataFrame, lines: DataFrame, name_tags: DataFrame) -> DataFrame:
+def parsed_lines(
+    files: DataFrame, lines: DataFrame, name_tags: DataFrame, folders: dict[str, str] = MEASURE_FOLDERS
+) -> DataFrame:
     """Measure lines with ``date_time_hst`` parsed by the file's voted order and clock style.
 
     Also carries the file's vote (``twelve_hour``, ``n_lines``, ``n_failed``,
@@ -241,7 +250,7 @@ def parsed_lines(files: DataFrame, lines: DataFrame, name_tags: DataFrame) -> Da
     # (hashed on the line, so no file is gathered in one task) lets both read
     # the split lines instead of splitting every line twice, and keeps cell
     # splitting and date parsing in separate, smaller generated code.
-    cands = _with_candidates(measure_lines(files, lines, name_tags).repartition("file_id", "line_no"))
+    cands = _with_candidates(measure_lines(files, lines, name_tags, folders).repartition("file_id", "line_no"))
     votes = small_side(clock_votes(cands), rows_at_most=files.count())
     rows = cands.join(votes, "file_id")
     own_12 = F.col("twelve_hour")
@@ -324,9 +333,11 @@ def ingest_variable_exports(
     return union_deployments(readings_from_exports(listed, lines, name_tags), deployments)
 
 
-def unresolved_files(files: DataFrame, lines: DataFrame, name_tags: DataFrame) -> DataFrame:
+def unresolved_files(
+    files: DataFrame, lines: DataFrame, name_tags: DataFrame, folders: dict[str, str] = MEASURE_FOLDERS
+) -> DataFrame:
     """Measure files whose columns do not resolve, with the reason."""
-    table = measure_file_table(files, lines, name_tags)
+    table = measure_file_table(files, lines, name_tags, folders)
     names = files.select("file_id", "file_name")
     return table.where(F.col("error").isNotNull()).join(names, "file_id").select(
         "file_id", "folder", "file_name", "error"

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loko.operators import comparisons, logger_checks, maps, quality_flags, saturation, stats, trim_windows
+from loko.operators import comparisons, gap_filling, logger_checks, maps, quality_flags, saturation, stats, tides, trim_windows
 from loko.operators import deployments as deps
 from loko.operators import requests as req
 from loko.operators import series as ser
@@ -556,3 +556,14 @@ def exceedance_days_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def series_resample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every series averaged over 30-minute steps, empty steps reported with n = 0."""
     return stats.series_resample(sensor_data(spark, tables_dir), 1800)
+
+
+def fill_collection_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly means of every series, hours without readings filled with estimates from other days."""
+    hourly = stats.series_resample(sensor_data(spark, tables_dir), 3600)
+    return gap_filling.fill_gaps(written(hourly, "hourly-means"))
+
+
+def tidal_influence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far every series swings with the day and with the tide, month by month."""
+    return tides.tidal_influence(sensor_data(spark, tables_dir))
