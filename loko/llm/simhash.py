@@ -4,9 +4,11 @@ Every distinct fingerprint is put in a tile of fingerprints with the same
 number of set bits. Two fingerprints within ``radius`` bits of each other
 differ in that number by ``radius`` at most, so only such pairs of tiles are
 compared, each as one task-sized piece of work with exclusive-or and bit
-counts. The comparison misses nothing. Its work still grows with the square
+counts. Within a pair, the set bits of the four quarters rule out most of the
+rest. The comparison misses nothing. Its work still grows with the square
 of the number of distinct fingerprints; tiles keep memory and task size the
-same at every size.
+same at every size, and are large (2 MB) because each is sent to every tile
+that it is compared with.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from loko.llm.tables import keep_rows
 from loko.session import written
 
 #: Most fingerprints in a tile, on average of its hash parts.
-TILE = 16384
+TILE = 262144
 #: Links held in a task before they are reduced to a spanning forest.
 LINKS = 1 << 20
 
@@ -69,21 +71,27 @@ def simhash(text: Column, shingle: int = 3) -> Column:
     return fingerprints(F.coalesce(text, F.lit("")).cast("binary"))
 
 
-def _half(x: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(x >> np.uint64(32)).astype(np.int64)
+def _by_counts(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``x`` in classes of equal set bits in each quarter: its values in that
+    order, the classes' counts, and where each class starts and the last one ends."""
+    quarters = x[:, None] >> np.arange(0, 64, 16, dtype=np.uint64) & np.uint64(0xFFFF)
+    counts, found = np.unique(np.bitwise_count(quarters).astype(np.int64), axis=0, return_inverse=True)
+    starts = np.concatenate(([0], np.cumsum(np.bincount(found.ravel(), minlength=len(counts)))))
+    return x[np.argsort(found.ravel(), kind="stable")], counts, starts
 
 
 def linked_roots(a: np.ndarray, b: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """Links of a spanning forest over two tiles' fingerprints within ``radius``.
 
-    All pairs across the tiles are compared, but for those whose upper halves
-    differ too much in set bits. Instead of all links, each fingerprint
-    is linked to one of its component, so a large group of near copies gives
-    no more links than it has members.
+    Close fingerprints differ by ``radius`` at most in the set bits of their
+    quarters, summed up, so only classes that do are compared, each pair in
+    full. Instead of all links, each fingerprint is linked to one of its
+    component, so a large group of near copies gives no more links than it has
+    members.
     """
-    a, b = a[np.argsort(_half(a), kind="stable")], b[np.argsort(_half(b), kind="stable")]
+    a, counts_a, starts_a = _by_counts(a)
+    b, counts_b, starts_b = _by_counts(b)
     nodes = np.concatenate((a, b))
-    half_a, half_b = _half(a), _half(b)
     left, right, held = [], [], 0
 
     def reduced() -> tuple[list, list, int]:
@@ -91,18 +99,21 @@ def linked_roots(a: np.ndarray, b: np.ndarray, radius: int) -> tuple[np.ndarray,
         at = np.flatnonzero(root != np.arange(len(nodes)))
         return [at], [root[at]], 0
 
-    for h in np.unique(half_a):
-        rows = np.searchsorted(half_a, (h, h + 1))
-        cols = np.searchsorted(half_b, (h - radius, h + radius + 1))
-        for j in range(cols[0], cols[1], 4096):
-            block = b[j : min(j + 4096, cols[1])]
-            for i in range(rows[0], rows[1], 32):
-                part = a[i : min(i + 32, rows[1]), None]
+    for k, counts in enumerate(counts_a):
+        classes = np.flatnonzero(np.abs(counts_b - counts).sum(axis=1) <= radius)
+        if not len(classes):
+            continue
+        cols = np.concatenate([np.arange(starts_b[c], starts_b[c + 1]) for c in classes])
+        for j in range(0, len(cols), 4096):
+            col = cols[j : j + 4096]
+            block = b[col]
+            for i in range(starts_a[k], starts_a[k + 1], 32):
+                part = a[i : min(i + 32, starts_a[k + 1]), None]
                 near = np.bitwise_count(part ^ block) <= radius
                 if near.any():
                     x, y = np.nonzero(near)
                     left.append(x + i)
-                    right.append(y + j + len(a))
+                    right.append(col[y] + len(a))
                     held += len(x)
                     if held > LINKS:
                         left, right, held = reduced()

@@ -107,6 +107,18 @@ def test_tiles_find_every_component():
     assert np.array_equal(got, local_roots(len(near), *np.nonzero(np.bitwise_count(near[:, None] ^ near) <= 2)))
 
 
+def test_parts_of_a_tile_lose_no_link(spark):
+    rng = np.random.default_rng(2)
+    base = rng.integers(0, 1 << 63, 700, dtype=np.uint64)
+    flips = np.uint64(1) << rng.integers(0, 64, (2, 700), dtype=np.uint64)
+    prints = np.unique(np.concatenate((base, base ^ flips[0], base ^ flips[0] ^ flips[1]))).view(np.int64)
+    table = spark.createDataFrame([(v,) for v in prints.tolist()], "fingerprint long")
+    place = {v: i for i, v in enumerate(prints.tolist())}
+    links = [(place[r.a], place[r.b]) for r in simhash.near_links(table, 2, tile=40).collect()]
+    got = local_roots(len(prints), *np.array(links).T)
+    assert np.array_equal(got, local_roots(len(prints), *np.nonzero(np.bitwise_count(prints.view(np.uint64)[:, None] ^ prints.view(np.uint64)) <= 2)))
+
+
 def test_components_of_paths_and_stars(spark):
     links = [(i + 1, i) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(-5, 200), (7, 7)]
     got = {r.node: r.root for r in component_roots(spark.createDataFrame(links, "a long, b long")).collect()}
