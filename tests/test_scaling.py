@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from loko.operators import stacking
-from loko.schema import STACKED
+from loko.operators import stacking, stats
+from loko.schema import SENSOR_DATA, STACKED
 from loko.sources import store
 
 START = datetime(2024, 1, 31, 22, 0)
@@ -26,3 +26,15 @@ def test_stored_rows_are_shuffled_once(spark):
 def test_more_rows_make_more_tasks(spark):
     rows = spark.createDataFrame([("d", 1, START, "Pond", None, "pH", 7.0, 1)], STACKED)
     assert ", 200)" in _plan(stacking.dedupe_first(rows, rows=100_000_000))
+
+
+def test_gaps_shuffle_steps_and_not_readings(spark):
+    # Across midnight and across steps of six hours; one gap is exactly six hours long.
+    hours = [0, 1, 7, 13.5, 13.5, 40]
+    rows = [(START + timedelta(hours=h), None, "General", "pH", 7.0) for h in hours]
+    gaps = stats.collection_gaps(spark.createDataFrame(rows, SENSOR_DATA), 6 * 3600)
+    assert sorted((r["gap_start"], r["gap_seconds"]) for r in gaps.collect()) == [
+        (START + timedelta(hours=7), 23400), (START + timedelta(hours=13.5), 95400),
+    ]
+    first_shuffle = _plan(gaps).rsplit("Exchange ", 1)[1]
+    assert "partial_min(date_time_hst" in first_shuffle
