@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loko.functions.timefmt import wall_micros
-from loko.operators.sizing import small_side
+from loko.operators.sizing import dealt, small_side
 from loko.operators.stacking import in_window, is_present, stack_rank, union_deployments
 from loko.schema import SENSOR_KEY
 from loko.sources.exports import MEASURE_FOLDERS, deployment_id
@@ -117,19 +117,23 @@ def deployment_coverage_report(readings: DataFrame, deployments: DataFrame) -> D
     )
 
 
-def _present_stacked(readings: DataFrame, deployments: DataFrame) -> DataFrame:
-    stacked = union_deployments(readings, deployments)
-    return stacked.where(is_present(F.col("value")))
+def _claims(readings: DataFrame, deployments: DataFrame, *columns: str) -> DataFrame:
+    """Key, deployment and ``columns`` of the stacked rows with a value, those of a key in one task.
+
+    Few rows share a key, so grouping them before the shuffle would only cost memory.
+    """
+    stacked = union_deployments(readings, deployments).where(is_present(F.col("value")))
+    claims = stacked.select(*SENSOR_KEY, "deployment_id", *columns)
+    return dealt(claims, [F.col(c) for c in SENSOR_KEY], readings.count())
 
 
 def duplicate_key_report(readings: DataFrame, deployments: DataFrame) -> DataFrame:
     """Keys claimed by more than one stacked row: rows, deployments, the winner and
     how far the claimed values spread.
 
-    Rows are first combined per key and deployment (partial aggregation
-    collapses repeated rows before the shuffle), then per key.
+    Rows are first combined per key and deployment, then per key.
     """
-    rows = _present_stacked(readings, deployments)
+    rows = _claims(readings, deployments, "value", "priority", "line_no")
     rank = stack_rank(F.col("priority"), F.col("line_no"))
     per_dep = rows.groupBy(*SENSOR_KEY, "deployment_id").agg(
         F.count(F.lit(1)).alias("_n"),
@@ -152,7 +156,7 @@ def deployment_overlaps(readings: DataFrame, deployments: DataFrame) -> DataFram
     Keys are first grouped by the set of deployments claiming them, and pairs
     are formed once per distinct set rather than once per key.
     """
-    rows = _present_stacked(readings, deployments)
+    rows = _claims(readings, deployments)
     claims = rows.groupBy(*SENSOR_KEY).agg(F.array_sort(F.collect_set("deployment_id")).alias("deps"))
     shared = claims.where(F.size("deps") >= 2)
     by_set = shared.groupBy("deps").agg(

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from loko.operators import stacking, stats
-from loko.schema import SENSOR_DATA, STACKED
+from loko.operators import deployments, stacking, stats
+from loko.schema import DEPLOYMENTS, LOGGER_READINGS, SENSOR_DATA, STACKED
 from loko.sources import store
 
 START = datetime(2024, 1, 31, 22, 0)
@@ -38,3 +38,16 @@ def test_gaps_shuffle_steps_and_not_readings(spark):
     ]
     first_shuffle = _plan(gaps).rsplit("Exchange ", 1)[1]
     assert "partial_min(date_time_hst" in first_shuffle
+
+
+def _two_loggers(spark):
+    """Readings of two loggers at the same times, and their list entries."""
+    rows = [(d, i, START + timedelta(hours=i), "Pond", None, "pH", 7.0 + i) for d in ("a", "b") for i in range(3)]
+    listed = [(d, "pH", START, START + timedelta(days=1), True, k) for k, d in enumerate("ab")]
+    return spark.createDataFrame(rows, LOGGER_READINGS), spark.createDataFrame(listed, DEPLOYMENTS)
+
+
+def test_repeated_keys_are_shuffled_once(spark):
+    report = deployments.duplicate_key_report(*_two_loggers(spark))
+    assert _plan(report).count("Exchange hashpartitioning") == 1
+    assert [(r["n_rows"], r["n_deployments"], r["kept_deployment"]) for r in report.collect()] == [(2, 2, "a")] * 3
