@@ -51,3 +51,9 @@ def test_repeated_keys_are_shuffled_once(spark):
     report = deployments.duplicate_key_report(*_two_loggers(spark))
     assert _plan(report).count("Exchange hashpartitioning") == 1
     assert [(r["n_rows"], r["n_deployments"], r["kept_deployment"]) for r in report.collect()] == [(2, 2, "a")] * 3
+
+
+def test_overlaps_gather_deployments_after_the_shuffle(spark):
+    overlaps = deployments.deployment_overlaps(*_two_loggers(spark))
+    assert "collect_set" not in _plan(overlaps).rsplit("Exchange hashpartitioning", 1)[1]
+    assert [(r["deployment_a"], r["deployment_b"], r["n_shared"]) for r in overlaps.collect()] == [("a", "b", 3)]
