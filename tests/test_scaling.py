@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from loko.operators import deployments, stacking, stats
-from loko.schema import DEPLOYMENTS, LOGGER_READINGS, SENSOR_DATA, STACKED
+from loko.operators import deployments, quality_flags, stacking, stats
+from loko.schema import DEPLOYMENTS, LIMITS, LOGGER_READINGS, SENSOR_DATA, STACKED
 from loko.sources import store
 
 START = datetime(2024, 1, 31, 22, 0)
@@ -57,3 +57,16 @@ def test_overlaps_gather_deployments_after_the_shuffle(spark):
     overlaps = deployments.deployment_overlaps(*_two_loggers(spark))
     assert "collect_set" not in _plan(overlaps).rsplit("Exchange hashpartitioning", 1)[1]
     assert [(r["deployment_a"], r["deployment_b"], r["n_shared"]) for r in overlaps.collect()] == [("a", "b", 3)]
+
+
+def test_flags_need_no_shuffled_join(spark):
+    rows = [(START + timedelta(hours=h), "Pond", "General", "pH", 7.0) for h in range(30)]
+    limits = spark.createDataFrame([("Pond", "pH", 5.0, 9.0)], LIMITS)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        flagged = quality_flags.flag_readings(spark.createDataFrame(rows, SENSOR_DATA), limits)
+        assert "SortMergeJoin" not in _plan(flagged)
+        assert [r["flag"] for r in flagged.collect()] == ["stuck"] * 30
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
