@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
+from loko.functions.timefmt import ntz_text
 from loko.operators import deployments, quality_flags, stacking, stats
 from loko.schema import DEPLOYMENTS, LIMITS, LOGGER_READINGS, SENSOR_DATA, STACKED
 from loko.sources import store
@@ -70,3 +73,10 @@ def test_flags_need_no_shuffled_join(spark):
         assert [r["flag"] for r in flagged.collect()] == ["stuck"] * 30
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_time_texts_are_cut_from_the_plain_form(spark):
+    times = spark.sql("SELECT TIMESTAMP_NTZ '2024-03-09 01:02:03.456' AS t")
+    text = times.select(ntz_text(F.col("t"), sep="T", suffix="Z").alias("text"))
+    assert text.first()["text"] == "2024-03-09T01:02:03Z"
+    assert "substring(cast(t" in text._jdf.queryExecution().analyzed().toString()
