@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loko.operators import stacking
-from loko.reader import read_in_new_process
+from loko.reader import _submit_args, read_in_new_process
 from loko.schema import DEPLOYMENTS, LOGGER_READINGS, RANKED_SENSOR_DATA, SENSOR_DATA, STACKED
 from loko.sources import cleaned_csv, store, versions
 from loko.streaming import readings as rs
@@ -142,3 +142,10 @@ def test_a_batch_writes_only_the_hours_it_touches(spark, tmp_path):
     assert sorted(map(tuple, written.collect())) == [(0, 2), (1, 2)]
     got = {r["hour"]: (r["n"], r["mean_value"]) for r in rs.hourly_means(spark, paths.hourly).collect()}
     assert got == {MAY: (3, 6.0), MAY + dt.timedelta(hours=1): (1, 9.0), MAY + dt.timedelta(days=1): (1, 4.0)}
+
+
+def test_a_reader_asks_no_cluster_for_executors():
+    settings = [("spark.master", "spark://made-up:7077"), ("spark.executor.cores", "4"), ("spark.sql.session.timeZone", "UTC")]
+    args = _submit_args(settings)
+    assert "--master local" in args and "spark.sql.session.timeZone=UTC" in args
+    assert "made-up" not in args and "spark.executor" not in args
