@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loko.functions.timefmt import day_of, wall_micros
+from loko.operators.sizing import dealt
 
 #: Coefficients of the logarithm of the oxygen (mg/L) that fresh water holds at
 #: sea level, by powers of one over the temperature in kelvin.
@@ -21,15 +22,16 @@ def held_oxygen(celsius: Column) -> Column:
     return F.exp(sum((F.lit(c) / F.pow(kelvin, F.lit(float(i))) for i, c in enumerate(HELD_OXYGEN)), F.lit(0.0)))
 
 
-def oxygen_saturation(df: DataFrame) -> DataFrame:
+def oxygen_saturation(df: DataFrame, rows: int = 0) -> DataFrame:
     """Every oxygen reading with the water temperature nearest in time and its percentage of saturation.
 
     The temperature is the mean over the site's locations at the nearest time
     with readings, at most an hour away, the earlier of two; without one, both
     are null. Readings without a site do not count.
 
-    Oxygen and temperature times are put in one order day by day, so no task
-    holds a whole site; times within an hour of midnight count in both days.
+    Oxygen and temperature times are put in order day by day, in tasks that hold
+    a bounded number of them; times within an hour of midnight count in both days.
+    ``rows`` tells about how many rows there are.
     """
     here = df.where(F.col("site").isNotNull())
     time = F.col("date_time_hst")
@@ -41,13 +43,16 @@ def oxygen_saturation(df: DataFrame) -> DataFrame:
     )
     oxygen = here.where(F.col("variable") == "oxygen").select("site", "date_time_hst", day_of(time).alias("_day"), "site_specific", "value")
 
-    # At one time, temperatures come first.
-    order = Window.partitionBy("site", "_day").orderBy("date_time_hst", F.col("_water").isNull())
-    both = oxygen.unionByName(water, allowMissingColumns=True).select(
+    met = dealt(oxygen.unionByName(water, allowMissingColumns=True), [F.col("site"), F.col("_day")], rows)
+    # At one time, temperatures come first. Looking ahead is looking back in the reverse order, where
+    # each row adds to the result of the one before.
+    same_day = Window.partitionBy("site", "_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_oxygen, last_water = F.col("_water").isNull(), F.last("_water", ignorenulls=True)
+    both = met.select(
         "*",
-        F.last("_water", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_before"),
-        F.first("_water", ignorenulls=True).over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("_after"),
-    ).where(F.col("_water").isNull())
+        last_water.over(same_day.orderBy(time.asc(), is_oxygen.asc())).alias("_before"),
+        last_water.over(same_day.orderBy(time.desc(), is_oxygen.desc())).alias("_after"),
+    ).where(is_oxygen)
     before, after = wall_micros(time) - F.col("_before.at"), F.col("_after.at") - wall_micros(time)
     near_before, near_after = F.coalesce(before <= HOUR, F.lit(False)), F.coalesce(after <= HOUR, F.lit(False))
     celsius = F.when(near_before & (~near_after | (before <= after)), F.col("_before.celsius")).when(near_after, F.col("_after.celsius"))

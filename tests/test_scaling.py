@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from loko.functions.timefmt import ntz_text
-from loko.operators import deployments, quality_flags, stacking, stats
+from loko.operators import deployments, quality_flags, saturation, stacking, stats
 from loko.schema import DEPLOYMENTS, LIMITS, LOGGER_READINGS, SENSOR_DATA, STACKED
 from loko.sources import store
 
@@ -80,3 +80,10 @@ def test_time_texts_are_cut_from_the_plain_form(spark):
     text = times.select(ntz_text(F.col("t"), sep="T", suffix="Z").alias("text"))
     assert text.first()["text"] == "2024-03-09T01:02:03Z"
     assert "substring(cast(t" in text._jdf.queryExecution().analyzed().toString()
+
+
+def test_nearest_temperatures_are_found_in_one_pass(spark):
+    rows = [(START + timedelta(minutes=m), "Pond", "General", v, 7.0) for m, v in ((0, "temperature"), (9, "oxygen"), (20, "temperature"))]
+    plan = _plan(saturation.oxygen_saturation(spark.createDataFrame(rows, SENSOR_DATA), 100_000_000))
+    assert "unboundedfollowing" not in plan  # would go through the rest of the day for every reading
+    assert ", 200)" in plan
