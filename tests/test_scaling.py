@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from loko.functions.timefmt import ntz_text
-from loko.operators import deployments, quality_flags, saturation, stacking, stats
+from loko.operators import deployments, quality_flags, review, saturation, stacking, stats
 from loko.schema import DEPLOYMENTS, LIMITS, LOGGER_READINGS, SENSOR_DATA, STACKED
 from loko.sources import store
 
@@ -87,3 +87,9 @@ def test_nearest_temperatures_are_found_in_one_pass(spark):
     plan = _plan(saturation.oxygen_saturation(spark.createDataFrame(rows, SENSOR_DATA), 100_000_000))
     assert "unboundedfollowing" not in plan  # would go through the rest of the day for every reading
     assert ", 200)" in plan
+
+
+def test_reviewed_readings_are_dealt_to_more_tasks(spark):
+    rows = spark.createDataFrame([("d", 1, START, "Pond", None, "pH", 7.0, 1)], STACKED)
+    changes = _plan(review.review_changes(rows, rows, 100_000_000))
+    assert ", 200)" in changes.rsplit("Exchange hashpartitioning", 1)[1]
