@@ -93,3 +93,13 @@ def test_reviewed_readings_are_dealt_to_more_tasks(spark):
     rows = spark.createDataFrame([("d", 1, START, "Pond", None, "pH", 7.0, 1)], STACKED)
     changes = _plan(review.review_changes(rows, rows, 100_000_000))
     assert ", 200)" in changes.rsplit("Exchange hashpartitioning", 1)[1]
+
+
+def test_months_of_huge_tables_are_split(spark, monkeypatch):
+    monkeypatch.setattr(stacking, "ROWS_BY_MONTH", 10)
+    rows = [("d", i, START + timedelta(days=i // 2), "Pond", None, "pH", float(i), 1) for i in range(40)]
+    kept = stacking.dedupe_first(spark.createDataFrame(rows, STACKED), rows=40)
+    assert sorted(r["value"] for r in kept.collect()) == [float(i) for i in range(0, 40, 2)]
+    # All but the first two readings fall in February.
+    places = kept.where("value > 1").select(F.spark_partition_id().alias("task")).distinct()
+    assert places.count() > 1
