@@ -10,6 +10,7 @@ from loko.functions.timefmt import ntz_text
 from loko.operators import deployments, quality_flags, review, saturation, stacking, stats
 from loko.schema import DEPLOYMENTS, LIMITS, LOGGER_READINGS, SENSOR_DATA, STACKED
 from loko.sources import store
+from loko.streaming import merge
 
 START = datetime(2024, 1, 31, 22, 0)
 
@@ -103,3 +104,8 @@ def test_months_of_huge_tables_are_split(spark, monkeypatch):
     # All but the first two readings fall in February.
     places = kept.where("value > 1").select(F.spark_partition_id().alias("task")).distinct()
     assert places.count() > 1
+
+
+def test_merged_rows_are_dealt_to_more_tasks(spark):
+    rows = spark.createDataFrame([("d", 1, START, "Pond", None, "pH", 7.0, 1)], STACKED)
+    assert ", 200)" in _plan(merge.ranked_candidates(rows, 100_000_000))
