@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from loko.operators.sizing import small_side
 from loko.operators.stacking import DEFAULT_LOCATION, union_deployments
 from loko.schema import SENSOR_KEY
-from loko.sources.store import partition_filter, read_stored, replace_partitions
+from loko.sources.store import partition_filter, read_stored, replace_partitions, store_month
 from loko.streaming.merge import ranked_candidates, touched_partitions
 
 
@@ -45,10 +45,13 @@ def withdraw_from_store(
     parts = touched_partitions(keys)
     if not parts:
         return 0
-    # Readings outside this time cannot come back; the scan skips them.
-    first, last = keys.agg(F.min("date_time_hst"), F.max("date_time_hst")).first()
+    # Readings outside this time cannot come back; the scan skips them. Those of other folders
+    # are left out before the join, so they are not shuffled.
+    first, last, lost_keys = keys.agg(F.min("date_time_hst"), F.max("date_time_hst"), F.count(F.lit(1))).first()
     near = readings.where(F.col("date_time_hst").between(first, last))
+    near = near.withColumn("month", store_month(F.col("date_time_hst"))).where(partition_filter(parts)).drop("month")
     overruled = _of_keys(union_deployments(near, remaining), keys, "left_semi")
-    untouched = _of_keys(read_stored(spark, path).where(partition_filter(parts)).drop("month"), keys, "left_anti")
-    replace_partitions(untouched.unionByName(ranked_candidates(overruled)), path, parts)
+    stored = read_stored(spark, path).where(partition_filter(parts)).drop("month")
+    untouched = _of_keys(stored, keys, "left_anti")
+    replace_partitions(untouched.unionByName(ranked_candidates(overruled, lost_keys)), path, parts, count=stored.count())
     return len(parts)

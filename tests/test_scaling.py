@@ -109,3 +109,8 @@ def test_months_of_huge_tables_are_split(spark, monkeypatch):
 def test_merged_rows_are_dealt_to_more_tasks(spark):
     rows = spark.createDataFrame([("d", 1, START, "Pond", None, "pH", 7.0, 1)], STACKED)
     assert ", 200)" in _plan(merge.ranked_candidates(rows, 100_000_000))
+
+
+def test_replaced_folders_are_dealt_to_more_tasks(spark):
+    rows = spark.createDataFrame([(START, "Pond", None, "pH", 7.0)], SENSOR_DATA)
+    assert ", 200)" in _plan(store._stored_form(rows, count=100_000_000))
