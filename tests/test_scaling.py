@@ -7,8 +7,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from loko.functions.timefmt import ntz_text
-from loko.operators import deployments, quality_flags, review, saturation, stacking, stats
-from loko.schema import DEPLOYMENTS, LIMITS, LOGGER_READINGS, SENSOR_DATA, STACKED
+from loko.operators import deployments, quality_flags, requests, review, saturation, stacking, stats
+from loko.schema import ALIASES, DEPLOYMENTS, LIMITS, LOGGER_READINGS, REQUESTS, SENSOR_DATA, STACKED
 from loko.sources import store
 from loko.streaming import merge
 
@@ -114,3 +114,14 @@ def test_merged_rows_are_dealt_to_more_tasks(spark):
 def test_replaced_folders_are_dealt_to_more_tasks(spark):
     rows = spark.createDataFrame([(START, "Pond", None, "pH", 7.0)], SENSOR_DATA)
     assert ", 200)" in _plan(store._stored_form(rows, count=100_000_000))
+
+
+def test_requests_are_matched_to_days_of_readings(spark):
+    rows = [(START + timedelta(hours=h), "Pond", "General", "pH", float(h)) for h in range(60)]
+    aliases = spark.createDataFrame([("site", "pond", "Pond"), ("variable", "ph", "pH")], ALIASES)
+    ranges = [(1, START + timedelta(hours=1), START + timedelta(hours=50)), (2, START + timedelta(hours=1), START + timedelta(hours=1))]
+    asked = spark.createDataFrame([(i, "pond", None, "ph", lo, hi) for i, lo, hi in ranges], REQUESTS)
+    found = requests.extract_requested_series(asked, aliases, spark.createDataFrame(rows, SENSOR_DATA))
+    assert sorted((r["request_id"], r["value"]) for r in found.collect()) == [(1, float(h)) for h in range(1, 51)] + [(2, 1.0)]
+    plan = _plan(found)
+    assert plan.index("Generate inline(_readings") < plan.index("Join")  # readings are listed after the join
