@@ -116,6 +116,13 @@ def test_replaced_folders_are_dealt_to_more_tasks(spark):
     assert ", 200)" in _plan(store._stored_form(rows, count=100_000_000))
 
 
+def test_months_are_split_before_they_fill_a_task(spark):
+    rows = [("d", i, START + timedelta(days=i), "Pond", None, "pH", float(i), 1) for i in range(1, 29)]  # all in February
+    kept = stacking.dedupe_first(spark.createDataFrame(rows, STACKED), rows=65_000_000)
+    assert kept.count() == 28
+    assert kept.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_requests_are_matched_to_days_of_readings(spark):
     rows = [(START + timedelta(hours=h), "Pond", "General", "pH", float(h)) for h in range(60)]
     aliases = spark.createDataFrame([("site", "pond", "Pond"), ("variable", "ph", "pH")], ALIASES)
